@@ -44,7 +44,6 @@ _UTF8_CUT_TAILS = {  # an incomplete UTF-8 character cut by the sample boundary
     2: r"^(E[0-9A-F]|F[0-4])[89AB][0-9A-F]$",
     3: r"^F[0-4]([89AB][0-9A-F]){2}$",
 }
-_QUOTE_AWARE = r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def file_basename(path: Column) -> Column:
@@ -108,19 +107,40 @@ def _decode(content: Column, encoding: Column) -> Column:
     return F.when(encoding == "latin-1", latin).otherwise(F.make_valid_utf8(body.cast("string")))
 
 
+# Per delimiter: (regex for the delimiter, the same character inside a [...] class).
+_DELIM_REGEX = {";": (";", ";"), ",": (",", ","), "\t": ("\\t", "\\t"), "|": ("\\|", "|")}
+
+
+def _field_pattern(d: str) -> str:
+    """One field and its terminator, anchored where the previous field ended (\\G).
+
+    A field starting with a double quote runs to the closing quote (doubled quotes
+    stay inside), then any text up to the delimiter; an unterminated quote runs to
+    the end of the line. Other fields run to the delimiter; quotes inside are literal.
+    """
+    de, dc = _DELIM_REGEX[d]
+    return rf'\G("(?:[^"]|"")*(?:"|\z)[^{dc}]*|[^{dc}]*)({de}|\z)'
+
+
 def _unquote(c: Column) -> Column:
-    """Strip the surrounding double quotes of a quoted cell and undouble inner quotes."""
-    quoted = c.rlike(r'(?s)^".*"\z') & (F.length(c) >= 2)
-    inner = F.regexp_replace(c, r'(?s)^"|"\z', "")
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(c)
+    """Value of a field as a CSV reader gives it: quotes removed, doubled quotes undoubled."""
+    body = F.regexp_extract(c, r'(?s)^"((?:[^"]|"")*)"?(.*)\z', 1)
+    tail = F.regexp_extract(c, r'(?s)^"((?:[^"]|"")*)"?(.*)\z', 2)
+    return F.when(c.startswith('"'), F.concat(F.replace(body, F.lit('""'), F.lit('"')), tail)).otherwise(c)
 
 
 def _split_cells(line: Column, delimiter: Column) -> Column:
-    """Split a line on the delimiter outside double quotes, then unquote the cells."""
+    """Fields of one CSV line (double-quote quoting), left to right.
+
+    Fields and terminators are extracted by the same anchored pattern; the fields up
+    to the first one ended by the end of the line are the line's fields.
+    """
     expr = None
     for d in DELIMITERS:
-        pattern = ("\\" + d if d == "|" else d) + _QUOTE_AWARE
-        part = F.split(line, pattern, -1)
+        pat = _field_pattern(d)
+        fields = F.regexp_extract_all(line, F.lit(pat), 1)
+        ends = F.regexp_extract_all(line, F.lit(pat), 2)
+        part = F.slice(fields, 1, F.array_position(ends, "").cast("int"))
         expr = F.when(delimiter == d, part) if expr is None else expr.when(delimiter == d, part)
     return F.transform(expr, _unquote)
 
