@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numeric import percent
+
 from ._workers import ship_to_workers
 from .enrich import formula_weight
 
@@ -91,6 +93,6 @@ def descriptor_coverage(ingredients: DataFrame, descriptors: DataFrame) -> DataF
     agg = j.agg(F.count(F.lit(1)).alias("total"),
                 F.count_if(F.col("smiles").isNotNull() & (F.col("smiles") != "")).alias("with_smiles"),
                 F.count_if(F.coalesce("_has", F.lit(False))).alias("with_descriptors"))
-    cov = F.when(F.col("total") > 0, F.bround(F.col("with_descriptors") * 100.0 / F.col("total"), 1)).otherwise(F.lit(0.0))
+    cov = percent(F.col("with_descriptors"), F.col("total"), 1)
     return agg.select("total", "with_smiles", "with_descriptors", cov.alias("coverage"),
                       (F.col("total") - F.col("with_descriptors")).alias("missing"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numeric import percent
+
 from ..functions.text import canonical_cas
 from ..sources.registry import REGISTRY_COLUMNS
 
@@ -14,7 +16,7 @@ FUNCTION_COVERAGE_MIN = 0.80
 
 
 def _pct(num, den, places):
-    return F.when(den > 0, F.bround(num * 100.0 / den, places)).otherwise(F.lit(0.0))
+    return percent(num, den, places)
 
 
 def registry_quality(registry: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numeric import percent
+
 from ..functions.text import split_roles, strip_ws
 
 INGREDIENT_COLUMNS = ("ingredient_id", "inci_name", "cas_no", "ec_no", "smiles", "inchikey", "formula",
@@ -66,7 +68,7 @@ def integrity_report(ingredients: DataFrame, roles: DataFrame) -> DataFrame:
                            F.count_if(F.col("cas_no").isNull() | (F.col("cas_no") == "")).alias("missing_cas"))
     fk = (roles.join(ingredients.select("ingredient_id").distinct(), "ingredient_id", "left_anti")
           .agg(F.count(F.lit(1)).alias("fk_violations")))
-    cov = F.when(F.col("total") > 0, F.bround((F.col("total") - F.col("missing_cas")) * 100.0 / F.col("total"), 1)).otherwise(F.lit(0.0))
+    cov = percent(F.col("total") - F.col("missing_cas"), F.col("total"), 1)
     return (names.crossJoin(rows).crossJoin(fk)
             .select("duplicates", "missing_cas", "total", cov.alias("cas_coverage"), "fk_violations"))
 

@@ -41,3 +41,16 @@ def test_normalize_prices_prefers_stated_values(spark):
     assert got == [(10.0, "EUR", "kg", 10.0), (2.0, "USD", "kg", 1.844), (3.0, "EUR", "kg", 3.0),
                    (None, "EUR", "kg", None)]
     assert normalize_prices(df.drop("price_raw")).where(F.col("amount").isNotNull()).count() == 0
+
+
+def test_round_ratio_matches_python_round(spark):
+    from inciforge.functions.numeric import percent, round_ratio
+    pairs = [(n, d) for d in range(1, 90) for n in range(0, d + 1)] + [(0, 0), (39, 80), (1, 16), (3, 16)]
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = df.select("n", "d", round_ratio(F.col("n"), F.col("d"), 3).alias("r"),
+                    percent(F.col("n"), F.col("d"), 1).alias("p1"), percent(F.col("n"), F.col("d"), 2).alias("p2")).collect()
+    for r in got:
+        n, d = r["n"], r["d"]
+        assert r["r"] == (round(n / d, 3) if d else 0.0)
+        assert r["p1"] == (round(100 * n / d, 1) if d else 0.0)
+        assert r["p2"] == (round(100 * n / d, 2) if d else 0.0)
