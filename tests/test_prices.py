@@ -54,3 +54,12 @@ def test_round_ratio_matches_python_round(spark):
         assert r["r"] == (round(n / d, 3) if d else 0.0)
         assert r["p1"] == (round(100 * n / d, 1) if d else 0.0)
         assert r["p2"] == (round(100 * n / d, 2) if d else 0.0)
+
+
+def test_ratio_at_least_agrees_with_rounding(spark):
+    from inciforge.functions.numeric import ratio_at_least
+    pairs = [(n, d) for d in range(1, 120) for n in range(0, d + 1)]
+    df = spark.createDataFrame(pairs, "n long, d long")
+    for t in (0.6, 0.8, 0.5, 0.488):
+        got = {(r[0], r[1]) for r in df.where(ratio_at_least(F.col("n"), F.col("d"), 3, t)).collect()}
+        assert got == {(n, d) for n, d in pairs if round(n / d, 3) >= t}
