@@ -67,6 +67,11 @@ def catalogue_ingest_job(spark, base_dir, out_dir: str | None = None):
     return offers(spark, base_dir)
 
 
+def catalogue_rejects_job(spark, base_dir):
+    """Catalogue files that give no offers, with the reason."""
+    return cat.catalogue_rejects(files(spark, base_dir), cells(spark, base_dir))
+
+
 def price_amount_job(spark, base_dir):
     return priced_offers(spark, base_dir).select(*OFFER_KEY, "amount")
 
