@@ -176,3 +176,31 @@ def write_clean_csv_job(spark, base_dir, out_dir: str | None = None):
 def write_summary_json_job(spark, base_dir, out_dir: str | None = None):
     out_dir = out_dir or fresh_output_dir(spark, "summary_json")
     return write_summary_json(clean_registry_table(spark, base_dir), f"{out_dir}/export_summary")
+
+
+# Reference SQL (DuckDB) for registry entries: lines after each file's header line,
+# over-long lines skipped.
+REGISTRY_ENTRIES_AFTER_HEADER_SQL = """
+WITH h AS (
+  SELECT src_file, min(line_no) FILTER (WHERE lower(trim(inci_name)) = 'inci name') AS header_line
+  FROM registry_entries GROUP BY src_file)
+SELECT e.src_file, e.line_no, ref_no, inci_name, inn_name, ph_eur_name, cas, ec, description,
+       restriction, function, update_date
+FROM registry_entries e JOIN h USING (src_file)
+WHERE h.header_line IS NOT NULL AND e.line_no > h.header_line AND e.overflow IS NULL
+"""
+
+# Reference SQL (DuckDB) for repeated registry entries over the ten text fields.
+REPEATED_ENTRIES_SQL = """
+WITH h AS (
+  SELECT src_file, min(line_no) FILTER (WHERE lower(trim(inci_name)) = 'inci name') AS header_line
+  FROM registry_entries GROUP BY src_file),
+s AS (
+  SELECT e.* FROM registry_entries e JOIN h USING (src_file)
+  WHERE h.header_line IS NOT NULL AND e.line_no > h.header_line AND e.overflow IS NULL),
+g AS (
+  SELECT count(*) AS n FROM s
+  GROUP BY ref_no, inci_name, inn_name, ph_eur_name, cas, ec, description, restriction, function, update_date)
+SELECT sum(n)::BIGINT AS total, count(*)::BIGINT AS distinct_rows, (sum(n) - count(*))::BIGINT AS duplicate_rows
+FROM g
+"""

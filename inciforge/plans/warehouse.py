@@ -122,3 +122,50 @@ def descriptor_refresh_job(spark, base_dir, table_dir: str | None = None):
     stored = spark.read.parquet(path)
     desc.descriptor_coverage(ing, stored).write.mode("overwrite").json(f"{table_dir}/coverage")
     return stored.select("ingredient_id", "mol_weight", "logp", "tpsa", "update_id")
+
+
+# Reference SQL (DuckDB) for the current descriptor row per ingredient.
+LATEST_VALID_DESCRIPTORS_SQL = """
+SELECT ingredient_id,
+       arg_max_null(mol_weight, (computed_at, update_id)) AS mol_weight,
+       arg_max_null(logp, (computed_at, update_id)) AS logp,
+       arg_max_null(tpsa, (computed_at, update_id)) AS tpsa,
+       arg_max_null(hbd, (computed_at, update_id)) AS hbd,
+       arg_max_null(hba, (computed_at, update_id)) AS hba,
+       arg_max(update_id, (computed_at, update_id)) AS update_id,
+       arg_max(computed_at, (computed_at, update_id)) AS computed_at
+FROM descriptor_updates WHERE mol_weight IS NOT NULL GROUP BY ingredient_id
+"""
+
+# Reference SQL (DuckDB) for the warehouse integrity figures.
+WAREHOUSE_INTEGRITY_SQL = """
+WITH d AS (SELECT count(*) AS duplicates FROM (
+             SELECT inci_name FROM ingredients WHERE inci_name IS NOT NULL GROUP BY inci_name HAVING count(*) > 1)),
+t AS (SELECT count(*) AS total, count(*) FILTER (WHERE cas_no IS NULL OR cas_no = '') AS missing_cas FROM ingredients),
+f AS (SELECT count(*) AS fk_violations FROM functional_roles r
+      WHERE NOT EXISTS (SELECT 1 FROM ingredients i WHERE i.ingredient_id = r.ingredient_id))
+SELECT duplicates::BIGINT AS duplicates, missing_cas::BIGINT AS missing_cas, total::BIGINT AS total,
+       CASE WHEN total > 0 THEN round_even(100.0 * (total - missing_cas) / total, 1) ELSE 0.0 END AS cas_coverage,
+       fk_violations::BIGINT AS fk_violations
+FROM d, t, f
+"""
+
+# Reference SQL (DuckDB) for the ingredient search view.
+INGREDIENT_ROLES_VIEW_SQL = """
+WITH one AS (
+  SELECT ingredient_id, min((inci_name, cas_no, smiles, iupac_name)) AS r FROM ingredients GROUP BY ingredient_id),
+roles AS (
+  SELECT ingredient_id, string_agg(DISTINCT role, ', ' ORDER BY role) AS roles
+  FROM functional_roles GROUP BY ingredient_id)
+SELECT one.ingredient_id, r[1] AS inci_name, r[2] AS cas_no, r[3] AS smiles, r[4] AS iupac_name, roles.roles
+FROM one LEFT JOIN roles USING (ingredient_id)
+"""
+
+# Reference SQL (DuckDB) for distinct ingredients per normalised role.
+ROLE_FREQUENCY_SQL = """
+WITH ids AS (SELECT DISTINCT ingredient_id FROM ingredients),
+r AS (SELECT lower(trim(role)) AS role, ingredient_id FROM functional_roles WHERE ingredient_id IN (SELECT * FROM ids))
+SELECT role, count(DISTINCT ingredient_id)::BIGINT AS n_ingredients,
+       count(DISTINCT ingredient_id) / (SELECT count(*) FROM ids) AS share
+FROM r GROUP BY role
+"""
