@@ -128,13 +128,20 @@ def similar_name_pairs(names: DataFrame, threshold: float = DEFAULT_THRESHOLD) -
                      F.substring("name", F.col("start") + 1, F.col("size")).alias("seg"),
                      F.col("name").alias("long_name")))
     # Probe side: substrings of a shorter-or-equal name at every shift a match allows.
-    # Partner lengths L satisfy len <= L <= len * (2 - t) / t.
+    # Partner lengths L satisfy len <= L <= len * (2 - t) / t. With d = L - len and the
+    # pair's bound b = (1 - t) * (L + len), an intact segment starting at p in the
+    # longer name starts at p + shift in the shorter one, where |shift| edits precede
+    # it and |shift + d| follow it: |shift| + |shift + d| <= b.
     max_ratio = (2.0 - threshold) / threshold
-    probe_layout = layout.select("plen", "seg_no", "start", "size", "bound")
+    probe_layout = layout.select("plen", "seg_no", "start", "size")
+    pair_bound = _max_distance(F.col("plen") + F.col("len"), threshold)
+    diff = F.col("plen") - F.col("len")
     probes = (names.join(F.broadcast(probe_layout),
                          (probe_layout["plen"] >= names["len"])
                          & (probe_layout["plen"] <= F.floor(names["len"] * F.lit(max_ratio) + F.lit(_EPS))))
-              .withColumn("shift", F.explode(F.sequence(-F.col("bound"), F.col("bound"))))
+              .where(diff <= pair_bound)
+              .withColumn("shift", F.explode(F.sequence(-F.floor((pair_bound + diff) / 2).cast("int"),
+                                                        F.floor((pair_bound - diff) / 2).cast("int"))))
               .withColumn("pos", F.col("start") + F.col("shift"))
               .where((F.col("pos") >= 0) & (F.col("pos") + F.col("size") <= F.col("len")))
               .select("plen", "seg_no", F.substring("name", F.col("pos") + 1, F.col("size")).alias("seg"),

@@ -5,7 +5,8 @@ rows are range-partitioned and sorted by the order columns, each row's position
 inside its partition comes from ``monotonically_increasing_id``, and the partition
 offsets come from a table with one row per partition. The tagged rows are
 checkpointed first so that partition ids and positions cannot change if a task is
-recomputed after an executor loss.
+recomputed after an executor loss. Order keys should be unique; ties get distinct
+positions in an arbitrary order.
 """
 
 from __future__ import annotations
@@ -29,7 +30,10 @@ def assign_order(df: DataFrame, order_by: list[Column | str], name: str = "ord",
     """
     checkpoint_dir(df.sparkSession)
     keys = [_sort_col(c) for c in order_by]
-    tagged = (df.repartitionByRange(*keys)
+    # Materialise the input once: range partitioning samples it before shuffling, and
+    # would otherwise recompute everything upstream (file parsing, cleaning) twice.
+    source = df.checkpoint(eager=True)
+    tagged = (source.repartitionByRange(*keys)
               .sortWithinPartitions(*keys)
               .withColumn("_ord_pid", F.spark_partition_id())
               .withColumn("_ord_mid", F.monotonically_increasing_id())
