@@ -74,14 +74,18 @@ def missing_to_null(c: Column) -> Column:
     return F.when(c.isin(*CELL_MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
-def _map_targets(header_cells: Column, cells: Column, clean=missing_to_null) -> dict[str, Column]:
-    """Pick each target's cell by the leftmost header mapped to it; absent targets are null."""
+def header_positions(header_cells: Column) -> Column:
+    """Struct of the 1-based position of each target's leftmost header (0 when absent).
+
+    Evaluated once per file or sheet header, never per data row.
+    """
     targets = F.transform(header_cells, header_target)
-    out = {}
-    for t in TARGETS:
-        pos = F.coalesce(F.array_position(targets, t), F.lit(0))
-        out[t] = F.when(pos > 0, clean(F.try_element_at(cells, pos.cast("int"))))
-    return out
+    return F.struct(*[F.coalesce(F.array_position(targets, t), F.lit(0)).cast("int").alias(t) for t in TARGETS])
+
+
+def _pick_targets(cells: Column, positions: Column, clean=missing_to_null) -> dict[str, Column]:
+    """Each target's cell by its header position; absent targets are null."""
+    return {t: F.when(positions[t] > 0, clean(F.try_element_at(cells, positions[t]))) for t in TARGETS}
 
 
 # ---------------------------------------------------------------------------- CSV
@@ -178,10 +182,9 @@ def profile_catalogue_files(files: DataFrame) -> DataFrame:
 
 
 def _csv_rows(files: DataFrame) -> DataFrame:
-    p = _profiled(files).where("readable")
-    header_cells = _split_cells(F.col("header_line"), F.col("delimiter"))
-    return (p.select("path", "delimiter", "header_idx", header_cells.alias("header_cells"),
-                     F.posexplode("lines").alias("idx", "line"))
+    p = (_profiled(files).where("readable")
+         .withColumn("_pos", header_positions(_split_cells(F.col("header_line"), F.col("delimiter")))))
+    return (p.select("path", "delimiter", "header_idx", "_pos", F.posexplode("lines").alias("idx", "line"))
             .where((F.col("idx") > F.col("header_idx")) & (F.col("line") != "")))
 
 
@@ -193,7 +196,7 @@ def scan_catalogue_csv(files: DataFrame) -> DataFrame:
     """
     rows = _csv_rows(files)
     cells = _split_cells(F.col("line"), F.col("delimiter"))
-    mapped = _map_targets(F.col("header_cells"), cells)
+    mapped = _pick_targets(cells, F.col("_pos"))
     return rows.select(
         "path", (F.col("idx") + 1).cast("int").alias("line_no"),
         file_stem(F.col("path")).alias("supplier"),
@@ -224,9 +227,10 @@ def _sheet_headers(cells: DataFrame) -> DataFrame:
     hdr = (cells.where(F.col("page").isNull())
            .groupBy("file", "sheet").agg(row1.alias("row1"), row2.alias("row2")))
     use2 = F.coalesce(F.exists("row2", lambda c: c.isNotNull() & c.rlike(SHEET_HEADER_HINT)), F.lit(False))
-    return hdr.select("file", "sheet",
-                      F.when(use2, F.lit(2)).otherwise(F.lit(1)).alias("header_row"),
-                      F.when(use2, F.col("row2")).otherwise(F.col("row1")).alias("header_cells"))
+    return (hdr.select("file", "sheet",
+                       F.when(use2, F.lit(2)).otherwise(F.lit(1)).alias("header_row"),
+                       F.when(use2, F.col("row2")).otherwise(F.col("row1")).alias("header_cells"))
+            .withColumn("_pos", header_positions(F.coalesce("header_cells", F.array().cast("array<string>")))))
 
 
 def scan_catalogue_sheets(cells: DataFrame) -> DataFrame:
@@ -237,7 +241,7 @@ def scan_catalogue_sheets(cells: DataFrame) -> DataFrame:
     """
     grid = cells.where(F.col("page").isNull())
     rows = grid.join(_sheet_headers(cells), ["file", "sheet"]).where(F.col("row_no") > F.col("header_row"))
-    mapped = _map_targets(F.col("header_cells"), F.col("cells"))
+    mapped = _pick_targets(F.col("cells"), F.col("_pos"))
     return rows.select("file", "sheet", "row_no", file_stem(F.col("file")).alias("supplier"),
                        *[mapped[t].alias(t) for t in TARGETS], F.lit(SOURCE_SUPPLIER).alias("source"))
 
@@ -257,8 +261,8 @@ def _pdf_headers(rows: DataFrame) -> DataFrame:
     pos = F.struct("page", "row_no")
     first = rows.groupBy("file").agg(F.min_by("cells", pos).alias("first_cells"), F.min(pos).alias("first_pos"))
     has_cas = F.exists("first_cells", lambda c: c.rlike(CAS_LIKE))
-    return first.select("file", "first_pos",
-                        F.when(~has_cas, F.col("first_cells")).alias("header_cells"))
+    return (first.select("file", "first_pos", F.when(~has_cas, F.col("first_cells")).alias("header_cells"))
+            .withColumn("_pos", header_positions(F.coalesce("header_cells", F.array().cast("array<string>")))))
 
 
 def scan_catalogue_tables(cells: DataFrame) -> DataFrame:
@@ -267,8 +271,7 @@ def scan_catalogue_tables(cells: DataFrame) -> DataFrame:
     hdr = _pdf_headers(rows)
     joined = rows.join(hdr, "file")
     is_header_row = F.col("header_cells").isNotNull() & (F.struct("page", "row_no") == F.col("first_pos"))
-    mapped = _map_targets(F.coalesce(F.col("header_cells"), F.array().cast("array<string>")),
-                          F.col("cells"), clean=lambda c: c)
+    mapped = _pick_targets(F.col("cells"), F.col("_pos"), clean=lambda c: c)
     return (joined.where(~is_header_row)
             .select("file", "page", "row_no", file_stem(F.col("file")).alias("supplier"),
                     *[mapped[t].alias(t) for t in TARGETS], F.lit(SOURCE_SUPPLIER).alias("source")))
