@@ -101,11 +101,12 @@ def _segment_plan(lengths: list[int], threshold: float) -> list[tuple[int, int,
 
 
 def _ratio_udf():
-    @F.pandas_udf("double")
-    def ratio(a: pd.Series, b: pd.Series) -> pd.Series:
+    @F.pandas_udf("rxy double, ryx double")
+    def ratios(a: pd.Series, b: pd.Series) -> pd.DataFrame:
         from difflib import SequenceMatcher
-        return pd.Series([SequenceMatcher(None, x, y).ratio() for x, y in zip(a, b)], dtype="float64")
-    return ratio
+        return pd.DataFrame({"rxy": [SequenceMatcher(None, x, y).ratio() for x, y in zip(a, b)],
+                             "ryx": [SequenceMatcher(None, y, x).ratio() for x, y in zip(a, b)]})
+    return ratios
 
 
 def similar_name_pairs(names: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -152,13 +153,13 @@ def similar_name_pairs(names: DataFrame, threshold: float = DEFAULT_THRESHOLD) -
             .distinct())
     total = F.length("x") + F.length("y")
     cand = cand.where(F.levenshtein("x", "y") <= _max_distance(total, threshold))
-    ratio = _ratio_udf()
-    scored = cand.select("x", "y", ratio("x", "y").alias("rxy"), ratio("y", "x").alias("ryx"))
-    forward = scored.where(F.col("rxy") >= threshold).select(
-        F.col("x").alias("name_a"), F.col("y").alias("name_b"), F.col("rxy").alias("ratio"))
-    backward = scored.where(F.col("ryx") >= threshold).select(
-        F.col("y").alias("name_a"), F.col("x").alias("name_b"), F.col("ryx").alias("ratio"))
-    return forward.unionByName(backward)
+    # Both directions in one Python pass; one explode emits the two ordered pairs.
+    scored = cand.select("x", "y", _ratio_udf()("x", "y").alias("r"))
+    both = F.array(
+        F.struct(F.col("x").alias("name_a"), F.col("y").alias("name_b"), F.col("r.rxy").alias("ratio")),
+        F.struct(F.col("y").alias("name_a"), F.col("x").alias("name_b"), F.col("r.ryx").alias("ratio")))
+    return (scored.select(F.explode(both).alias("p")).select("p.*")
+            .where(F.col("ratio") >= threshold))
 
 
 def keyless_rows(harmonized: DataFrame) -> DataFrame:
