@@ -279,6 +279,33 @@ def greedy_survivors(rows: pd.DataFrame, pairs: pd.DataFrame) -> list[int]:
     return survivors
 
 
+def _survivors_by_component(batches):
+    """Greedy survivors of every component in a partition sorted by (comp, ord).
+
+    A component may span Arrow batches, so the rows of the last component of a batch
+    are held back until the next batch shows that it is complete.
+    """
+    held = None
+    for batch in batches:
+        data = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        if data.empty:
+            continue
+        last = data["comp"].iloc[-1]
+        done, held = data[data["comp"] != last], data[data["comp"] == last]
+        yield _survivors_of(done)
+    if held is not None and not held.empty:
+        yield _survivors_of(held)
+
+
+def _survivors_of(data: pd.DataFrame) -> pd.DataFrame:
+    out = []
+    for _, g in data.groupby("comp", sort=False):
+        pairs = pd.DataFrame([(a, b) for a, outs in zip(g["_lname"], g["_outs"]) if outs is not None
+                              for b in outs], columns=["name_a", "name_b"]).drop_duplicates()
+        out.extend(greedy_survivors(g, pairs))
+    return pd.DataFrame({"ord": pd.Series(out, dtype="int64")})
+
+
 def dedup_fuzzy(harmonized: DataFrame, threshold: float = DEFAULT_THRESHOLD,
                 pairs: DataFrame | None = None) -> DataFrame:
     """Keyless rows that survive the greedy near-duplicate rule, unchanged."""
@@ -290,17 +317,14 @@ def dedup_fuzzy(harmonized: DataFrame, threshold: float = DEFAULT_THRESHOLD,
     # Components made of one name: a clique, whose survivor is its first most complete row.
     single = (tagged.where(F.col("n_names") == 1).groupBy("comp")
               .agg(F.min_by("ord", F.struct(-F.col("_score"), F.col("ord"))).alias("ord")))
-    multi_rows = tagged.where(F.col("n_names") > 1).select("comp", "ord", "_lname", "_score")
-    pair_comps = comps.select(F.col("_lname").alias("name_a"), F.col("comp").alias("pair_comp"),
-                              F.col("n_names").alias("pair_names"))
-    multi_pairs = (pairs.join(pair_comps, "name_a").where(F.col("pair_names") > 1)
-                   .select(F.col("pair_comp").alias("comp"), "name_a", "name_b"))
-
-    def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"ord": pd.Series(greedy_survivors(left, right), dtype="int64")})
-
-    multi = (multi_rows.groupBy("comp").cogroup(multi_pairs.groupBy("comp"))
-             .applyInPandas(run, schema="ord long"))
+    # Other components: each row carries the names its name matches when it comes first
+    # (bounded by the name's degree); components are co-located and sorted, and one
+    # Python call per partition runs the exact rule component after component.
+    outs = pairs.groupBy(F.col("name_a").alias("_lname")).agg(F.collect_set("name_b").alias("_outs"))
+    multi = (tagged.where(F.col("n_names") > 1).join(outs, "_lname", "left")
+             .select("comp", "ord", "_lname", "_score", "_outs")
+             .repartition("comp").sortWithinPartitions("comp", "ord")
+             .mapInPandas(_survivors_by_component, schema="ord long"))
     keep = single.select("ord").unionByName(multi)
     return rows.join(keep, "ord", "left_semi").drop("_lname", "_score")
 

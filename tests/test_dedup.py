@@ -131,3 +131,24 @@ def test_dedup_hybrid_and_clusters(spark):
     assert sorted(r["ord"] for r in dedup.dedup_hybrid(df).collect()) == [2, 4, 6]
     got = rows(dedup.name_clusters(df), "ord", "cluster_id", "cluster_size")
     assert got == [(3, 3, 3), (4, 3, 3), (5, 3, 3), (6, 6, 1)]
+
+
+def test_components_spanning_batches(spark):
+    # made-up names: many two-name components, small Arrow batches so components straddle batches
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        data = []
+        o = 0
+        for i in range(40):
+            base = f"ingredient number {i:03d} extract"
+            for name, score in ((base, None), (base + "s", "x"), (base, "y")):
+                o += 1
+                data.append((o, "supplier", "", name, score, None, None))
+        df = _frame(spark, data)
+        got = sorted(r["ord"] for r in dedup.dedup_fuzzy(df).collect())
+        rows_ = [(r[0], r[3].lower(), int(r[4] is not None)) for r in data]
+        pairs = {(a, b) for a in {r[1] for r in rows_} for b in {r[1] for r in rows_}
+                 if a != b and SequenceMatcher(None, a, b).ratio() >= 0.95}
+        assert got == naive_greedy([(o, n, s + 5) for o, n, s in rows_], pairs)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

@@ -1,5 +1,6 @@
 """Registry scanning, cleaning, first-row selection and classification against plain Python."""
 
+import os
 import re
 
 import pyarrow.parquet as pq
@@ -125,5 +126,5 @@ def test_quality_reports(spark, sf001):
 def test_clean_csv_round_trip(spark, sf001, scratch):
     out = jobs.write_clean_csv_job(spark, sf001, out_dir=f"{scratch}/csv")
     assert rows(out) == rows(jobs.clean_registry_table(spark, sf001))
-    first = next(p for p in __import__("os").listdir(f"{scratch}/csv") if p.endswith(".csv"))
+    first = next(p for p in os.listdir(f"{scratch}/csv") if p.endswith(".csv"))
     assert open(f"{scratch}/csv/{first}", "rb").read(3) == b"\xef\xbb\xbf"
