@@ -168,7 +168,7 @@ def _profiled(files: DataFrame) -> DataFrame:
             .withColumn("header_idx", first_idx)
             .withColumn("header_line", first_line)
             .withColumn("delimiter", delim)
-            .withColumn("readable", (F.length(content) > 0) & F.col("delimiter").isNotNull()))
+            .withColumn("readable", F.coalesce((F.length(content) > 0) & F.col("delimiter").isNotNull(), F.lit(False))))
 
 
 def profile_catalogue_files(files: DataFrame) -> DataFrame:
@@ -207,7 +207,8 @@ def scan_catalogue_csv(files: DataFrame) -> DataFrame:
 def catalogue_csv_rejects(files: DataFrame) -> DataFrame:
     """CSV catalogue files that cannot be read, with the reason."""
     p = _profiled(files).where(~F.col("readable"))
-    reason = F.when(F.length("content") == 0, F.lit("empty file")).otherwise(F.lit("no delimiter in first line"))
+    reason = (F.when(F.coalesce(F.length("content"), F.lit(0)) == 0, F.lit("empty file"))
+              .otherwise(F.lit("no delimiter in first line")))
     return p.select(F.col("path").alias("file"), reason.alias("reason"))
 
 

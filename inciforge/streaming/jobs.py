@@ -42,9 +42,15 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 
 def catalogue_files_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 100) -> DataFrame:
-    """New files of a landing folder as (path relative to it, content, modified)."""
+    """New files of a landing folder as rows (``_abs`` path, content, modified).
+
+    Spark's file listing leaves out zero-byte files, so an empty upload never reaches
+    the stream (and is not reported as rejected); every other file is read once.
+    """
     root = landing_dir.rstrip("/")
-    raw = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    raw = (spark.readStream.format("binaryFile")
+           .schema("path string, modificationTime timestamp, length long, content binary")
+           .option("recursiveFileLookup", "true")
            .option("maxFilesPerTrigger", files_per_batch).load(root))
     return raw.select(F.col("path").alias("_abs"), "content", F.col("modificationTime").alias("modified"))
 

@@ -73,3 +73,25 @@ def test_descriptor_upsert_is_order_free(spark, sf001, scratch):
     a = rows(jobs.upsert_descriptors_job(spark, sf001, table_dir=f"{scratch}/d"))
     b = rows(jobs.upsert_descriptors_job(spark, sf001, table_dir=f"{scratch}/d"))
     assert a == b == rows(once)
+
+
+def test_load_ingredients_falls_back(spark, scratch):
+    from inciforge.sources.sinks import read_clean_csv, write_clean_csv
+    first = _ing(spark, [(1, "WATER", None, None, None)])
+    write_clean_csv(first, f"{scratch}/export")
+
+    def missing():
+        return spark.read.parquet(f"{scratch}/no-such-table")
+    got = W.load_ingredients([missing, lambda: first.limit(0), lambda: read_clean_csv(spark, f"{scratch}/export")])
+    assert got.columns[0] == "ingredient_id" and got.count() == 1
+
+
+def test_publish_is_idempotent(spark, sf0001, scratch):
+    from inciforge.plans import curation
+    curated = curation.curated_table(curation.curation_frames(spark, sf0001)).checkpoint(eager=True)
+    a = curation.publish_from(curated, f"{scratch}/w").first().asDict()
+    keys_a = rows(spark.read.parquet(f"{scratch}/w/ingredients"), "ingredient_id", "inci_name")
+    b = curation.publish_from(curated, f"{scratch}/w").first().asDict()
+    keys_b = rows(spark.read.parquet(f"{scratch}/w/ingredients"), "ingredient_id", "inci_name")
+    assert a == b and keys_a == keys_b
+    assert a["duplicates"] == 0 and a["fk_violations"] == 0
