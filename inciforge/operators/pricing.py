@@ -93,3 +93,22 @@ def catalogue_overview(priced: DataFrame) -> DataFrame:
         F.count_if(canonical_cas("cas") != "").alias("with_cas"),
         F.count("price_eur_per_kg").alias("with_price"),
         F.count_distinct("file").alias("n_files"))
+
+
+def price_spread_per_ingredient(prices: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per canonical CAS offered by two or more suppliers at a positive price: the lowest,
+    approximate median and highest EUR/kg, and max / min as a spread to flag outlier offers.
+
+    One partial-aggregate ``groupBy``; the median comes from a bounded sketch, so a CAS
+    holding a large share of all offers needs no single task holding its prices.
+    """
+    p = prices.where((F.col("canonical_cas") != "") & (F.col("price_eur_per_kg") > 0))
+    agg = p.groupBy("canonical_cas").agg(
+        F.min("canonical_name").alias("canonical_name"),
+        F.count_distinct("supplier").alias("n_suppliers"),
+        F.count(F.lit(1)).alias("n_offers"),
+        F.min("price_eur_per_kg").alias("min_price"),
+        F.percentile_approx("price_eur_per_kg", 0.5, accuracy).alias("median_price"),
+        F.max("price_eur_per_kg").alias("max_price"))
+    return (agg.where(F.col("n_suppliers") >= 2)
+            .withColumn("spread", F.bround(F.col("max_price") / F.col("min_price"), 4)))

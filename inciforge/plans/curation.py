@@ -48,6 +48,10 @@ def cheapest_offer_per_ingredient_job(spark, base_dir):
     return pricing.cheapest_offer_per_ingredient(pricing.price_per_ingredient(harmonized_union(spark, base_dir)))
 
 
+def price_spread_per_ingredient_job(spark, base_dir):
+    return pricing.price_spread_per_ingredient(pricing.price_per_ingredient(harmonized_union(spark, base_dir)))
+
+
 def dedup_merge_job(spark, base_dir):
     return dedup.dedup_merge(harmonized_union(spark, base_dir))
 

@@ -63,3 +63,14 @@ def test_ratio_at_least_agrees_with_rounding(spark):
     for t in (0.6, 0.8, 0.5, 0.488):
         got = {(r[0], r[1]) for r in df.where(ratio_at_least(F.col("n"), F.col("d"), 3, t)).collect()}
         assert got == {(n, d) for n, d in pairs if round(n / d, 3) >= t}
+
+
+def test_price_spread_against_python(spark):
+    from inciforge.operators.pricing import price_spread_per_ingredient
+    # made-up priced offers
+    data = [(1, "a", "1-1-1", "Oil", 10.0), (2, "b", "1-1-1", "Oil", 30.0), (3, "b", "1-1-1", "Oil", 20.0),
+            (4, "a", "2-2-2", "Water", 5.0), (5, "a", "2-2-2", "Water", 6.0), (6, "c", "", "X", 1.0),
+            (7, "c", "3-3-3", "Y", 0.0), (8, "d", "3-3-3", "Y", 4.0)]
+    df = spark.createDataFrame(data, "ord long, supplier string, canonical_cas string, canonical_name string, price_eur_per_kg double")
+    got = [tuple(r) for r in price_spread_per_ingredient(df).collect()]
+    assert got == [("1-1-1", "Oil", 2, 3, 10.0, 20.0, 30.0, 3.0)]
