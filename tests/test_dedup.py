@@ -110,6 +110,7 @@ def test_dedup_fuzzy_non_transitive_chain(spark):
 
 
 def test_dedup_merge_fills_gaps(spark):
+    # made-up rows: two offers and a registry row sharing a CAS, two keyless rows
     df = _frame(spark, [(1, "COSING", "56-81-5", "Glycerin", None, 92.0, None),
                         (2, "supplier", "56-81-5", "Glycerin", "OCC(O)CO", None, "acme"),
                         (3, "supplier", "56-81-5", "Glycerin", "OCC(O)CO", None, "beta"),
@@ -122,6 +123,7 @@ def test_dedup_merge_fills_gaps(spark):
 
 
 def test_dedup_hybrid_and_clusters(spark):
+    # made-up rows mixing keyed and keyless names
     df = _frame(spark, [(1, "COSING", "151-21-3", "Sodium Lauryl Sulfate", None, None, None),
                         (2, "supplier", "151-21-3", "Sodium Lauryl Sulfate", "CCCC", None, "a"),
                         (3, "supplier", "", "Sodium Chloride", None, None, "b"),

@@ -82,6 +82,7 @@ def test_project_registry(spark, sf001):
 
 
 def test_classification_rules(spark):
+    # made-up registry rows covering the rule order and the size buckets
     df = spark.createDataFrame([
         ("BEHENYL BEESWAX", "SKIN CONDITIONING, VISCOSITY CONTROLLING", 1, "12-34-5"),
         ("NUTMEG KERNEL OIL/FLOWER WAX GLYCERIDES", None, 2, None),

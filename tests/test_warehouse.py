@@ -44,6 +44,7 @@ def test_audits_count_each_rule(spark):
 
 
 def test_search_filters(spark):
+    # made-up ingredients and roles
     ing = _ing(spark, [(1, "GLYCERIN", None, "OCC(O)CO", "propane-1,2,3-triol"), (2, "PROPYLENE GLYCOL", None, None, None),
                        (3, "JOJOBA OIL", None, None, "gly-ester"), (4, "ÉTHANOL", None, None, None)])
     roles = _roles(spark, [(1, 1, "humectant"), (2, 1, "solvent"), (3, 2, "oil absorbing"), (4, 3, "emollient")])
