@@ -137,9 +137,9 @@ def similar_name_pairs(names: DataFrame, threshold: float = DEFAULT_THRESHOLD) -
     probe_layout = layout.select("plen", "seg_no", "start", "size")
     pair_bound = _max_distance(F.col("plen") + F.col("len"), threshold)
     diff = F.col("plen") - F.col("len")
-    probes = (names.join(F.broadcast(probe_layout),
-                         (probe_layout["plen"] >= names["len"])
-                         & (probe_layout["plen"] <= F.floor(names["len"] * F.lit(max_ratio) + F.lit(_EPS))))
+    partner_lengths = F.sequence(F.col("len"), F.floor(F.col("len") * F.lit(max_ratio) + F.lit(_EPS)).cast("int"))
+    probes = (names.withColumn("plen", F.explode(partner_lengths))
+              .join(F.broadcast(probe_layout), "plen")
               .where(diff <= pair_bound)
               .withColumn("shift", F.explode(F.sequence(-F.floor((pair_bound + diff) / 2).cast("int"),
                                                         F.floor((pair_bound - diff) / 2).cast("int"))))
