@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.descriptors import upsert_descriptors
-from ..operators.enrich import _with_definitive, decode_lookups
+from ..operators.enrich import with_definitive_flag, decode_lookups
 from ..sources import catalogues as cat
 from ..sources.snapshots import read_latest, write_next
 
@@ -97,7 +97,7 @@ def merge_lookup_state(state: DataFrame | None, rows: DataFrame) -> DataFrame:
     """
     cols = [c.split()[0] for c in LOOKUP_SCHEMA.split(", ")]
     both = rows.select(*cols) if state is None else rows.select(*cols).unionByName(state.select(*cols))
-    d = _with_definitive(both).where("_definitive")
+    d = with_definitive_flag(both).where("_definitive")
     group = F.when(F.col("endpoint") == "cids", F.concat(F.lit("k:"), F.col("key"))) \
         .otherwise(F.concat(F.lit("c:"), F.col("cid").cast("string")))
     latest = F.max_by(F.struct(*cols), F.struct("fetched_at", "request_id"))

@@ -154,3 +154,23 @@ def test_components_spanning_batches(spark):
         assert got == naive_greedy([(o, n, s + 5) for o, n, s in rows_], pairs)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_hot_name_with_variants_matches_naive_rule(spark):
+    # made-up skewed input: one keyless name on most rows, plus near-duplicate variants
+    rnd = random.Random(3)
+    hot = "cocos nucifera oil extract blend"
+    variants = [hot + "s", hot[:-1] + "x", "cocos nucifera oil extract blends"]
+    data, o = [], 0
+    for i in range(1500):
+        o += 1
+        name = hot if rnd.random() < 0.9 else rnd.choice(variants)
+        data.append((o, "supplier", "", name, "C" if rnd.random() < 0.5 else None, None, None))
+    df = _frame(spark, data)
+    got = sorted(r["ord"] for r in dedup.dedup_fuzzy(df).collect())
+    names = {r[3].lower() for r in data}
+    pairs = {(a, b) for a in names for b in names if a != b and SequenceMatcher(None, a, b).ratio() >= 0.95}
+    rows_ = [(r[0], r[3].lower(), int(r[4] is not None)) for r in data]
+    assert got == naive_greedy(rows_, pairs)
+    clusters = rows(dedup.name_clusters(df), "cluster_id", "cluster_size")
+    assert set(clusters) == {(1, 1500)}
