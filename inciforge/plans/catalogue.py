@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import canonical_cas
 from ..operators import pricing
 from ..session import fresh_output_dir
 from ..sources import catalogues as cat

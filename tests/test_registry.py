@@ -6,7 +6,6 @@ import re
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from inciforge.functions import classify as C
 from inciforge.operators.classify import classify, explode_components, slice_manifest
 from inciforge.operators.quality import cas_conflicts, profile_table, registry_quality
 from inciforge.operators.registry import clean_registry, dedup_first, drop_unnamed

@@ -2,7 +2,6 @@
 
 import os
 
-from inciforge.sources.catalogues import scan_catalogue_csv
 from inciforge.streaming import jobs
 from tests.conftest import rows
 

@@ -1,6 +1,5 @@
 """Warehouse loading, audits and search checked on small built tables and the stored tables."""
 
-from pyspark.sql import functions as F
 
 from inciforge.operators import search as S
 from inciforge.operators import warehouse as W
