@@ -24,7 +24,7 @@ import heapq
 from collections import defaultdict
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
@@ -109,19 +109,20 @@ def _ratio_udf():
     return ratios
 
 
-def similar_name_pairs(names: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Ordered pairs (name_a, name_b, ratio) of distinct names with ratio(a, b) >= threshold.
+# Names longer than this use the q-gram filter; the segment filter's probe count grows
+# with the cube of the length.
+LONG_NAME = 200
+QGRAM = 3
 
-    ``names`` has one column ``name`` of distinct values. Exact: no qualifying pair is
-    lost by the segment filter, and every reported ratio is the one difflib computes.
-    """
+
+def _segment_candidates(names: DataFrame, threshold: float) -> DataFrame:
+    """Unordered candidate pairs (x < y) among ``names`` (name, len) by the segment filter."""
     spark = names.sparkSession
-    names = names.where(F.col("name").isNotNull()).select("name", F.length("name").alias("len"))
     # Distinct name lengths: bounded by the longest name, not by the number of rows.
     lengths = [r[0] for r in names.select("len").distinct().collect()]
     plan = _segment_plan(sorted(lengths), threshold)
     if not plan:
-        return spark.createDataFrame([], "name_a string, name_b string, ratio double")
+        return spark.createDataFrame([], "x string, y string")
     layout = spark.createDataFrame(plan, "plen int, seg_no int, start int, size int, bound int")
     # Index side: each name's own segments (layout for its own length).
     index = (names.join(F.broadcast(layout), names["len"] == layout["plen"])
@@ -147,10 +148,54 @@ def similar_name_pairs(names: DataFrame, threshold: float = DEFAULT_THRESHOLD) -
               .where((F.col("pos") >= 0) & (F.col("pos") + F.col("size") <= F.col("len")))
               .select("plen", "seg_no", F.substring("name", F.col("pos") + 1, F.col("size")).alias("seg"),
                       F.col("name").alias("short_name")))
-    cand = (index.join(probes, ["plen", "seg_no", "seg"])
+    return (index.join(probes, ["plen", "seg_no", "seg"])
             .where(F.col("long_name") != F.col("short_name"))
-            .select(F.least("long_name", "short_name").alias("x"), F.greatest("long_name", "short_name").alias("y"))
-            .distinct())
+            .select(F.least("long_name", "short_name").alias("x"), F.greatest("long_name", "short_name").alias("y")))
+
+
+def _qgram_candidates(names: DataFrame, threshold: float, q: int = QGRAM) -> DataFrame:
+    """Unordered candidate pairs (x < y) among ``names`` (name, len) by q-gram prefix filtering.
+
+    An insert or delete destroys at most q of a name's q-grams, so a pair within distance
+    D shares at least max(n_a, n_b) - q + 1 - q * D q-grams (counted with repeats). With
+    occurrence-numbered q-grams ordered rarest first, each name's first q * D_max + 1 of
+    them must then meet the other name's (prefix filtering), D_max being the largest
+    distance any partner length allows. Join groups are rare q-grams.
+    """
+    max_ratio = (2.0 - threshold) / threshold
+    d_max = _max_distance(F.col("len") + F.floor(F.col("len") * F.lit(max_ratio) + F.lit(_EPS)), threshold)
+    grams = (names.where(F.col("len") >= q)
+             .select("name", "len", F.posexplode(F.expr(f"transform(sequence(1, len - {q - 1}), i -> substring(name, i, {q}))"))
+                     .alias("pos", "g")))
+    occ = F.row_number().over(Window.partitionBy("name", "g").orderBy("pos"))
+    # q-grams have a fixed length, so "gram#occurrence" is unambiguous.
+    tokens = grams.withColumn("tok", F.concat(F.col("g"), F.lit("#"), occ.cast("string")))
+    freq = tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("freq"))
+    ranked = tokens.join(freq, "tok").withColumn(
+        "_r", F.row_number().over(Window.partitionBy("name").orderBy("freq", "tok")))
+    prefix = ranked.where(F.col("_r") <= F.lit(q) * d_max + 1).select("name", "len", "tok").checkpoint(eager=True)
+    a = prefix.select(F.col("name").alias("x"), F.col("len").alias("lx"), "tok")
+    b = prefix.select(F.col("name").alias("y"), F.col("len").alias("ly"), "tok")
+    ok_len = (F.col("ly") * F.lit(max_ratio) + F.lit(_EPS) >= F.col("lx")) & (F.col("lx") * F.lit(max_ratio) + F.lit(_EPS) >= F.col("ly"))
+    return a.join(b, "tok").where((F.col("x") < F.col("y")) & ok_len).select("x", "y")
+
+
+def similar_name_pairs(names: DataFrame, threshold: float = DEFAULT_THRESHOLD,
+                       long_name: int = LONG_NAME) -> DataFrame:
+    """Ordered pairs (name_a, name_b, ratio) of distinct names with ratio(a, b) >= threshold.
+
+    ``names`` has one column ``name`` of distinct values. Exact: no qualifying pair is
+    lost by the filters, and every reported ratio is the one difflib computes. Names up
+    to ``long_name`` characters use the segment filter; pairs involving a longer name
+    use the q-gram filter over every name long enough to be its partner.
+    """
+    names = names.where(F.col("name").isNotNull()).select("name", F.length("name").alias("len")).checkpoint(eager=True)
+    short = _segment_candidates(names.where(F.col("len") <= long_name), threshold)
+    min_partner = int(long_name * threshold / (2.0 - threshold))
+    longish = names.where(F.col("len") >= min_partner)
+    long_pairs = (_qgram_candidates(longish, threshold)
+                  .where((F.length("x") > long_name) | (F.length("y") > long_name)))
+    cand = short.unionByName(long_pairs).distinct()
     total = F.length("x") + F.length("y")
     cand = cand.where(F.levenshtein("x", "y") <= _max_distance(total, threshold))
     # Both directions in one Python pass; one explode emits the two ordered pairs.

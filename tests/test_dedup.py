@@ -174,3 +174,23 @@ def test_hot_name_with_variants_matches_naive_rule(spark):
     assert got == naive_greedy(rows_, pairs)
     clusters = rows(dedup.name_clusters(df), "cluster_id", "cluster_size")
     assert set(clusters) == {(1, 1500)}
+
+
+def test_long_names_use_exact_qgram_filter(spark):
+    # made-up long names (over and around the cut-off) with one-character variants
+    rnd = random.Random(11)
+    alphabet = "abcdefghij klmnop"
+    bases = ["".join(rnd.choice(alphabet) for _ in range(n)) for n in (60, 185, 210, 240, 400)]
+    names = set(bases)
+    for b in bases:
+        for _ in range(3):
+            s = list(b)
+            i = rnd.randrange(len(s))
+            rnd.choice([lambda: s.insert(i, "z"), lambda: s.pop(i), lambda: s.__setitem__(i, "y")])()
+            names.add("".join(s))
+        names.add(b + "q" * max(1, len(b) // 25))
+    df = spark.createDataFrame([(n,) for n in sorted(names)], "name string")
+    exp = brute_pairs(sorted(names))
+    assert rows(dedup.similar_name_pairs(df, 0.95), "name_a", "name_b", "ratio") == exp
+    assert rows(dedup.similar_name_pairs(df, 0.95, long_name=50), "name_a", "name_b", "ratio") == exp
+    assert rows(dedup.similar_name_pairs(df, 0.9, long_name=50), "name_a", "name_b", "ratio") == brute_pairs(sorted(names), 0.9)
