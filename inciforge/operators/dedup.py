@@ -195,7 +195,8 @@ def similar_name_pairs(names: DataFrame, threshold: float = DEFAULT_THRESHOLD,
     longish = names.where(F.col("len") >= min_partner)
     long_pairs = (_qgram_candidates(longish, threshold)
                   .where((F.length("x") > long_name) | (F.length("y") > long_name)))
-    cand = short.unionByName(long_pairs).distinct()
+    # The distinct candidates are materialised once; verification reads them.
+    cand = short.unionByName(long_pairs).distinct().checkpoint(eager=True)
     total = F.length("x") + F.length("y")
     cand = cand.where(F.levenshtein("x", "y") <= _max_distance(total, threshold))
     # Both directions in one Python pass; one explode emits the two ordered pairs.
