@@ -14,8 +14,9 @@
   within a connected component of the match graph. Components are labelled with
   iterative min-label propagation (checkpointed each round). A component holding a
   single name is a clique of equal names whose survivor is its first most complete
-  row, computed by aggregation; components with several names run the exact rule in
-  a cogrouped ``applyInPandas`` over (ord, name, completeness) only.
+  row, computed by aggregation; components with several names are co-located, sorted
+  by (component, ord) and run the exact rule in one ``mapInPandas`` call per partition
+  over (ord, name, completeness, matching names) only.
 """
 
 from __future__ import annotations
