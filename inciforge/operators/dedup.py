@@ -10,6 +10,8 @@
   (Li et al., "Pass-Join", PVLDB 2011). Candidates come from an equi-join on
   (length, segment number, segment text); a Levenshtein bound prunes them and the
   exact ratio is computed in an Arrow-batched pandas UDF for the survivors only.
+  Names over ``LONG_NAME`` characters, where segment probes would grow with the cube
+  of the length, use an exact q-gram prefix filter instead.
 * Greedy survivors: the sequential "less complete row loses" rule only interacts
   within a connected component of the match graph. Components are labelled with
   iterative min-label propagation (checkpointed each round). A component holding a
