@@ -97,7 +97,9 @@ def curated_table(frames: dict[str, DataFrame]) -> DataFrame:
 
 def stage_audit_from(spark, base_dir, frames: dict[str, DataFrame]) -> DataFrame:
     reg_stages = registry.registry_stages(spark, base_dir)
-    offers, union, deduped, priced = frames["offers"], frames["union"], frames["deduped"], frames["priced"]
+    union, deduped, priced = frames["union"], frames["deduped"], frames["priced"]
+    # The offers are the union's supplier rows; counting them there avoids parsing every file again.
+    offers = union.where(F.col("source") == "supplier").select(F.col("ingredient_name"))
     rest = [
         quality.stage_row("catalogue_ingest", offers, offers),
         quality.stage_row("union_sources", frames["registry"].select("inci_name").unionByName(
