@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_output_dir
+from .decontaminate import find_passages
 from .packing import pack_documents
 from .token_counts import count_tokens
 from .token_files import read_token_files, write_token_files
@@ -52,3 +53,8 @@ def toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_toxicity(docs, fit_toxicity(docs, labels)).select(
         "doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"), "sentences")
+
+
+def benchmark_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every occurrence of a benchmark text in the documents, with up to a tenth of it edited."""
+    return find_passages(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
