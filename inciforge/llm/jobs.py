@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..session import fresh_output_dir
 from .decontaminate import find_passages
 from .packing import pack_documents
+from .personal_data import KINDS, find_personal_data, fit_span_judge, spans_text
 from .token_counts import count_tokens
 from .token_files import read_token_files, write_token_files
 from .tokens import vocabulary_path
@@ -58,3 +59,12 @@ def toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every occurrence of a benchmark text in the documents, with up to a tenth of it edited."""
     return find_passages(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def personal_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in all documents: counts of the exact rules, and all spans."""
+    found = find_personal_data(_table(spark, base_dir, "documents").select("doc_id", "text"), fit_span_judge(spark))
+    counts = [F.size(F.filter("base_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(spans_text("base_spans"), 256).alias("base_sha256"),
+                        spans_text("spans").alias("spans"))
