@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_output_dir
 from .decontaminate import find_passages
+from .licenses import find_licenses
 from .packing import pack_documents
 from .personal_data import KINDS, find_personal_data, fit_span_judge, spans_text
 from .token_counts import count_tokens
@@ -68,3 +69,8 @@ def personal_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
               for k, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(spans_text("base_spans"), 256).alias("base_sha256"),
                         spans_text("spans").alias("spans"))
+
+
+def licenses_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return find_licenses(_table(spark, base_dir, "documents"))
