@@ -10,6 +10,7 @@ from .decontaminate import find_passages
 from .licenses import find_licenses
 from .packing import pack_documents
 from .personal_data import KINDS, find_personal_data, fit_span_judge, spans_text
+from .shingles import near_duplicates
 from .token_counts import count_tokens
 from .token_files import read_token_files, write_token_files
 from .tokens import vocabulary_path
@@ -74,3 +75,8 @@ def personal_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def licenses_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licence notices in all documents."""
     return find_licenses(_table(spark, base_dir, "documents"))
+
+
+def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles are at least 75% the same."""
+    return near_duplicates(_table(spark, base_dir, "documents"))
