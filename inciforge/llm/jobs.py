@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_output_dir
 from .decontaminate import find_passages
+from .language_model import fit_katz, score_katz
 from .licenses import find_licenses
 from .packing import pack_documents
 from .personal_data import KINDS, find_personal_data, fit_span_judge, spans_text
@@ -80,3 +81,12 @@ def licenses_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles are at least 75% the same."""
     return near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def language_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probabilities of all documents; a seventh of them is held out of the training."""
+    docs = _table(spark, base_dir, "documents")
+    model = fit_katz(docs.where(_fold("doc_id", 7) != 2), fresh_output_dir(spark, "language_model"))
+    return score_katz(docs, model).select(
+        "doc_id", (_fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.trained).cast("long").alias("train_tokens"), "base_score", "score")
