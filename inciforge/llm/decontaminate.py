@@ -11,6 +11,8 @@ Characters are UTF-8 bytes here; A-Z count as a-z and every white space as a bla
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .ragged import ranges, text_slices
+from .ragged import keep_rows, ranges, text_slices
 
 Q = 8
 _SAME = np.arange(256, dtype=np.uint8)
@@ -128,6 +130,28 @@ def align(passage: np.ndarray, text: np.ndarray, budget: int) -> tuple[int, int,
     return int(cost[end]), int(begin[end]), end
 
 
+def occurrences(index: PassageIndex, raw: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[int, int, int]]:
+    """Fewest edits, start and end in bytes by text and passage, for the passages that occur."""
+    data, best = _SAME[raw], {}
+    for d, p, start in zip(*(x.tolist() for x in index.candidates(data, bounds))):
+        budget, passage = int(index.budget[p]), index.texts[p]
+        low = max(0, start - budget)
+        high = min(int(bounds[d + 1] - bounds[d]), start + len(passage) + 5 * budget + 4)
+        hit = align(passage, data[bounds[d] + low:bounds[d] + high], budget)
+        if hit and (hit[0], low + hit[1]) < best.get((d, p), (_FAR, 0))[:2]:
+            best[d, p] = (hit[0], low + hit[1], low + hit[2])
+    return best
+
+
+def _indexes(benchmark: DataFrame, text: str, item: str, edit_rate: float, passage: int, block_items: int) -> Iterator[PassageIndex]:
+    """The benchmark's texts in blocks, each small enough to be sent to every worker."""
+    # The columns are renamed on the way, so clashing names do not matter.
+    asked = benchmark.select(benchmark[item].alias("item"), F.encode(benchmark[text], "utf-8").alias("text")).where("text is not null").distinct()
+    rows = ((r["item"], bytes(r["text"])) for r in asked.toLocalIterator())
+    while block := list(islice(rows, block_items)):
+        yield PassageIndex(sorted(block, key=str), edit_rate, passage)
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id",
                   item: str = "item_id", edit_rate: float = 0.1, passage: int = 512,
                   block_items: int = 20_000) -> DataFrame:
@@ -138,40 +162,34 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", key
     code points of the document. Each document and passage appear once, with the
     occurrence of fewest edits. Null texts and benchmark texts under 16 bytes match nothing.
     The benchmark is a query set that is compared with all documents in blocks of
-    ``block_items`` texts, each small enough to be sent to every worker.
+    ``block_items`` texts.
     """
-    # The columns are renamed on the way, so clashing names do not matter.
-    asked = benchmark.select(benchmark[item].alias("item"), F.encode(benchmark[text], "utf-8").alias("text")).where(
-        "text is not null").distinct()
     schema = T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField(item, benchmark.schema[item].dataType),
                            *(T.StructField(n, T.LongType()) for n in ("start", "end", "edits"))])
-    found, block = None, []
-
-    def scan(items: list[tuple[int, bytes]]) -> DataFrame:
-        index = PassageIndex(sorted(items, key=str), edit_rate, passage)
 
+    def scan(index: PassageIndex) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, raw, bounds in text_slices(batches, "text", 4 << 20):
-                data, best = _SAME[raw], {}
-                for d, p, start in zip(*(x.tolist() for x in index.candidates(data, bounds))):
-                    k, own = int(index.budget[p]), index.texts[p]
-                    low = max(0, start - k)
-                    high = min(int(bounds[d + 1] - bounds[d]), start + len(own) + 5 * k + 4)
-                    hit = align(own, data[bounds[d] + low:bounds[d] + high], k)
-                    if hit and (hit[0], low + hit[1]) < best.get((d, p), (_FAR, 0))[:2]:
-                        best[d, p] = (hit[0], low + hit[1], low + hit[2])
-                if best:
+                if best := occurrences(index, raw, bounds):
                     points = np.append(0, np.cumsum((raw & 0xC0) != 0x80))
-                    keys = rows.column("key")
-                    yield pa.record_batch(
-                        [keys.take(pa.array([d for d, _ in best])), pa.array([index.items[p] for _, p in best], pa.int64()),
-                         *(pa.array([int(points[bounds[d] + v[i]] - points[bounds[d]]) for (d, _), v in best.items()]) for i in (1, 2)),
-                         pa.array([v[0] for v in best.values()])], names=schema.names)
+                    places = [[int(points[bounds[d] + v[i]] - points[bounds[d]]) for (d, _), v in best.items()] for i in (1, 2)]
+                    yield pa.record_batch([rows.column("key").take(pa.array([d for d, _ in best])), pa.array([index.items[p] for _, p in best]),
+                                           *map(pa.array, places), pa.array([v[0] for v in best.values()])], names=schema.names)
 
         return docs.select(docs[key].alias("key"), docs[text].alias("text")).mapInArrow(run, schema)
 
-    for row in asked.toLocalIterator():
-        block.append((row["item"], bytes(row["text"])))
-        if len(block) == block_items:
-            found, block = scan(block) if found is None else found.unionAll(scan(block)), []
-    return scan(block) if found is None else found.unionAll(scan(block)) if block else found
+    found = [scan(index) for index in _indexes(benchmark, text, item, edit_rate, passage, block_items)]
+    return reduce(DataFrame.unionAll, found) if found else docs.sparkSession.createDataFrame([], schema)
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
+                     edit_rate: float = 0.1, passage: int = 512, block_items: int = 20_000) -> DataFrame:
+    """The documents, with all their columns, in which :func:`find_passages` finds nothing."""
+    for index in _indexes(benchmark, text, item, edit_rate, passage, block_items):
+        def clean(raw: np.ndarray, bounds: np.ndarray, index: PassageIndex = index) -> np.ndarray:
+            keep = np.ones(len(bounds) - 1, bool)
+            keep[[d for d, _ in occurrences(index, raw, bounds)]] = False
+            return keep
+
+        docs = keep_rows(docs, clean, text)
+    return docs

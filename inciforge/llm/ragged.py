@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Bytes of text handled at once.
 SLICE_BYTES = 8 << 20
@@ -48,6 +49,15 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text",
             at = end
 
 
+def keep_rows(docs: DataFrame, keep: Callable[[np.ndarray, np.ndarray], np.ndarray], text: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all columns, for which ``keep(data, bounds)`` is true."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, bounds in text_slices(batches, text):
+            yield rows.filter(pa.array(keep(data, bounds)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a finaliser with full avalanche)."""
     x = (x ^ (x >> np.uint64(30))) * _M1

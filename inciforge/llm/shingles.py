@@ -208,3 +208,15 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     named = members.join(names, "component").select("node", "component_id").checkpoint()
     return (rows.join(named, "node", "left")
             .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id")))
+
+
+def one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5, percent: int = 75) -> DataFrame:
+    """The document with the smallest key of each group of :func:`near_duplicates`, with all columns.
+
+    Repeated rows with the same key and text count as one. Rows without a key stay unless a
+    row with one is similar.
+    """
+    groups = near_duplicates(docs, text, key, words, percent)
+    first = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_first")).distinct()
+    kept = docs.join(first, docs[key].eqNullSafe(first["_first"]), "leftsemi")
+    return kept.withColumn("_text", F.xxhash64(text)).dropDuplicates([key, "_text"]).drop("_text")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .ragged import mix, text_slices
+from .ragged import keep_rows, mix, text_slices
 
 BUCKETS = 1 << 20
 
@@ -187,3 +187,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ke
                                    pa.array(spans, pa.list_(pa.list_(pa.int64())))], names=schema.names)
 
     return docs.select(docs[key].alias("key"), docs[text].alias("text")).mapInArrow(run, schema)
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.7) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns."""
+    def clean(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        s = split_sentences(data, bounds)
+        return _noisy_or(model.sentence_scores(s), s.document, len(bounds) - 1) < threshold
+
+    return keep_rows(docs, clean, text)
