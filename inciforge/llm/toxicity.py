@@ -1,7 +1,7 @@
 """Toxicity of documents by multiple-instance learning.
 
 Labels belong to documents, but only some sentences of a toxic document offend. Each
-sentence gets a probability from its words, and a document is toxic if any of its
+sentence gets a probability from its words and their stems, and a document is toxic if any of its
 sentences is: p = 1 - prod(1 - p_sentence) (noisy-or). Training through that rule needs
 document labels only, and the fitted model then points at the offending sentences.
 """
@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from .ragged import keep_rows, mix, text_slices
 
 BUCKETS = 1 << 20
+#: Bytes at the start of a word that form its stem; words with other endings share it.
+_STEM = 4
 
 _WORD = np.zeros(256, bool)
 _WORD[128:] = _WORD[48:58] = _WORD[65:91] = _WORD[97:123] = True
@@ -33,8 +35,8 @@ _FOLD[65:91] += np.uint64(32)
 class Sentences:
     """Words of some texts: their buckets, their sentences, and where those lie."""
 
-    words: np.ndarray         # bucket of each word
-    sentence: np.ndarray      # sentence of each word, from 0
+    words: np.ndarray         # bucket of each word, then of each word's stem
+    sentence: np.ndarray      # sentence of each of these, from 0
     document: np.ndarray      # text of each sentence
     span: np.ndarray          # first byte and end byte of each sentence's words
 
@@ -56,14 +58,17 @@ def split_sentences(data: np.ndarray, bounds: np.ndarray) -> Sentences:
     # Words differ by their bytes and by where these stand.
     codes = mix(value + (place.astype(np.uint64) << np.uint64(8)))
     codes[~solid] = 0
-    words = (np.add.reduceat(codes, starts) % np.uint64(BUCKETS)).astype(np.int64)
+    whole = np.add.reduceat(codes, starts)
+    codes[place >= _STEM] = 0
+    stems = mix(np.add.reduceat(codes, starts))
+    words = (np.concatenate([whole, stems]) % np.uint64(BUCKETS)).astype(np.int64)
     document = np.searchsorted(bounds, starts, "right") - 1
     ends = np.cumsum(_END[data])[starts]
     new = np.append(True, (np.diff(ends) > 0) | (np.diff(document) > 0))
     opening = np.flatnonzero(new)
     last_word = np.append(opening[1:], len(starts)) - 1
     stops = np.flatnonzero(solid & ~np.append(solid[1:], False) | np.append(first[1:] & solid[:-1], False))
-    return Sentences(words, np.cumsum(new) - 1, document[opening],
+    return Sentences(words, np.tile(np.cumsum(new) - 1, 2), document[opening],
                      np.stack([starts[opening], stops[last_word] + 1], axis=1))
 
 
@@ -86,40 +91,38 @@ def _noisy_or(p: np.ndarray, document: np.ndarray, n: int) -> np.ndarray:
     return -np.expm1(np.bincount(document, np.log1p(-np.minimum(p, 1 - 1e-12)), n))
 
 
-def fit_sentences(samples: list[tuple[Sentences, np.ndarray]], min_z: float = 3.0, steps: int = 300,
+def fit_sentences(samples: list[tuple[Sentences, np.ndarray]], min_z: float = 6.0, steps: int = 300,
                   rate: float = 0.1, decay: float = 1e-4) -> ToxicityModel:
     """Maximum-likelihood weights of the words whose use differs between the labels.
 
     A word takes part if its share of toxic documents differs from that of the others by
     ``min_z`` standard errors and three documents have it.
     """
-    words, sentence, document, labels = [], [], [], []
-    s0 = d0 = 0
-    for s, y in samples:
-        words.append(s.words)
-        sentence.append(s.sentence + s0)
-        document.append(s.document + d0)
-        labels.append(y)
-        s0, d0 = s0 + len(s.document), d0 + len(y)
-    y = np.concatenate(labels or [np.zeros(0)]).astype(bool)
-    rate_of_toxic = float(np.clip(y.mean(), 1e-3, 1 - 1e-3)) if len(y) else 1e-3
-    none = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(rate_of_toxic / (1 - rate_of_toxic))) - 3)
-    if not y.any() or y.all() or not s0:
+    y = np.concatenate([y for _, y in samples] or [np.zeros(0)]).astype(bool)
+    share = float(np.clip(y.mean(), 1e-3, 1 - 1e-3)) if len(y) else 1e-3
+    none = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))) - 3)
+    if not y.any() or y.all():
         return none
-    words, sentence, document = (np.concatenate(x) for x in (words, sentence, document))
-    pairs = np.unique(document[sentence] * BUCKETS + words)
-    toxic = y[pairs // BUCKETS]
-    in_toxic = np.bincount(pairs[toxic] % BUCKETS, minlength=BUCKETS)
-    in_other = np.bincount(pairs[~toxic] % BUCKETS, minlength=BUCKETS)
-    n1, n0 = y.sum(), (~y).sum()
-    share = (in_toxic + in_other + 1) / (len(y) + 2)
-    z = (in_toxic / n1 - in_other / n0) / np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))
-    kept = np.flatnonzero((np.abs(z) >= min_z) & (in_toxic + in_other >= 3))
+    having = np.zeros((2, BUCKETS), np.int64)  # documents with each word, by label
+    for s, labels in samples:
+        pairs = np.unique(s.document[s.sentence].astype(np.int64) * BUCKETS + s.words)
+        for label in (0, 1):
+            having[label] += np.bincount(pairs[labels[pairs // BUCKETS] == label] % BUCKETS, minlength=BUCKETS)
+    n0, n1 = (~y).sum(), y.sum()
+    share = (having.sum(axis=0) + 1) / (len(y) + 2)
+    z = (having[1] / n1 - having[0] / n0) / np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))
+    kept = np.flatnonzero((np.abs(z) >= min_z) & (having.sum(axis=0) >= 3))
     if not len(kept):
         return none
     column = np.full(BUCKETS, -1)
     column[kept] = np.arange(len(kept))
-    use = np.unique(sentence[column[words] >= 0] * len(kept) + column[words[column[words] >= 0]])
+    uses, documents, s0, d0 = [], [], 0, 0
+    for s, labels in samples:
+        at = np.flatnonzero(column[s.words] >= 0)
+        uses.append(np.unique((s.sentence[at] + s0) * len(kept) + column[s.words[at]]))
+        documents.append(s.document + d0)
+        s0, d0 = s0 + len(s.document), d0 + len(labels)
+    use, document = np.concatenate(uses), np.concatenate(documents)
     row, col = use // len(kept), use % len(kept)
     theta, moment, square = np.zeros(len(kept) + 1), 0.0, 0.0
     theta[-1] = none.bias
@@ -135,7 +138,7 @@ def fit_sentences(samples: list[tuple[Sentences, np.ndarray]], min_z: float = 3.
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
-                 label: str = "toxic", sample_docs: int = 20_000) -> ToxicityModel:
+                 label: str = "toxic", sample_docs: int = 10_000) -> ToxicityModel:
     """Fit on at most ``sample_docs`` labelled documents, chosen by a hash of their key.
 
     Rows with a null key or label are left out; where labels of a key differ, any 1 counts.
@@ -156,8 +159,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
             .select("text", F.col("label").cast("int").alias("label"))
             .mapInArrow(run, "w binary, s binary, d binary, y binary").toArrow())
     samples = []
-    for r in rows.to_pylist():
-        w, s, d, y = (np.frombuffer(r[c], np.int32).astype(np.int64) for c in "wsdy")
+    for i in range(len(rows)):
+        w, s, d, y = (np.frombuffer(rows[c][i].as_buffer(), np.int32) for c in "wsdy")
         samples.append((Sentences(w, s, d, np.zeros((0, 2), np.int64)), y))
     samples.sort(key=lambda x: (len(x[1]), x[0].words[:64].tolist()))  # results don't depend on task order
     return fit_sentences(samples)
