@@ -77,7 +77,7 @@ def _by_block(block: np.ndarray, blocks: int, *arrays: np.ndarray) -> Iterator[l
 def _count_keys(docs: DataFrame, blocks: int, keys_of: Callable, kind: str, path: str) -> None:
     """Write how often each key occurs in all texts: counted in each slice, then in each block."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, bounds in text_slices(batches, "text"):
+        for _, data, bounds in text_slices(batches, "text", 8 << 20):  # fewer repeated keys to send
             keys, block_of = keys_of(*text_tokens(data, bounds))
             keys, counts = np.unique(keys, return_counts=True)
             parts = list(_by_block(block_of(keys), blocks, keys, counts.astype(np.uint32)))

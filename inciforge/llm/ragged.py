@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 #: Bytes of text handled at once.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -142,7 +142,7 @@ class WordValues:
     starts anew, which costs time but changes no result.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], limit: int = 1_500_000):
+    def __init__(self, compute: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], limit: int = 500_000):
         self.compute, self.limit = compute, limit
         self.clear()
 
