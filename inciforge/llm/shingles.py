@@ -9,7 +9,7 @@ one row. The product is worked out in blocks of columns, and only where it can m
    quarter of its set, so one with too few marks leaves here. Most documents do.
 2. The remaining rows keep their rarest columns, as many as a partner could lack and one
    more. Two linked documents have one of these in common.
-3. In each such column all documents are paired with its smallest one. Overlaps are
+3. In each such column all documents are paired with its most typical one. Overlaps are
    counted and links united. Only documents of a column that are still in different
    components are then paired with each other, so a large group of copies costs as many
    pairs as it has members.
@@ -141,7 +141,11 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
 
 
 def _rare_columns(sets: DataFrame, spare: float) -> DataFrame:
-    """``node``, ``n`` and ``column``: the rarest columns of each set that are sure to meet each partner's."""
+    """The rarest columns of each set that are sure to meet each partner's.
+
+    ``place`` is a column's rank in its set, the rarest first, and ``common`` tells how
+    widely the set's columns are shared.
+    """
     lacks = F.floor(F.col("n") * spare + 1e-9)
     half = F.filter("columns", lambda c: c >= 0)
     few = F.size("half") <= lacks  # so small that two of them may have nothing in common in the half
@@ -153,7 +157,8 @@ def _rare_columns(sets: DataFrame, spare: float) -> DataFrame:
     counted = all_rows.withColumn("df", F.count(F.lit(1)).over(Window.partitionBy("column", "space"))).where("df > 1")
     own = Window.partitionBy("node", "space")
     return (counted.withColumn("place", F.row_number().over(own.orderBy("df", "column")) + F.col("of") - F.count(F.lit(1)).over(own))
-            .where("place <= keep").select("node", "n", "column", "space"))
+            .withColumn("common", F.sum("df").over(own) / F.col("of"))
+            .where("place <= keep").select("node", "n", "column", "space", "place", "common"))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -183,23 +188,28 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     sets = _sets_of(source, rows.where("open").groupBy("node").agg(F.min("key").alias("key")), words).checkpoint()
     columns = _rare_columns(sets, spare).checkpoint()
 
-    similar_size = F.greatest("n_a", "n_b") * percent <= F.least("n_a", "n_b") * 100
-    smallest = columns.groupBy("column", "space").agg(F.min(F.struct("node", "n")).alias("low"))
-    to_smallest = (columns.join(smallest, ["column", "space"])
-                   .select(F.col("node").alias("a"), F.col("low.node").alias("b"), F.col("n").alias("n_a"), F.col("low.n").alias("n_b"))
-                   .where((F.col("a") != F.col("b")) & similar_size).select("a", "b").distinct())
-    links = _links(to_smallest, sets, percent).checkpoint()
-    united = connected_components(links)
-
-    # Columns whose documents are not yet all united: pairs between their components.
-    labelled = columns.join(united, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = labelled.groupBy("column", "space").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("column", "space")
-    open_columns = labelled.join(mixed, ["column", "space"], "leftsemi").checkpoint()
-    left = open_columns.select("column", "space", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
-    right = open_columns.select("column", "space", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("c_b"))
-    across = left.join(right, ["column", "space"]).where((F.col("c_a") < F.col("c_b")) & similar_size).select("a", "b").distinct()
-    more = _links(across, sets, percent).checkpoint()
-    final = connected_components(links.unionAll(more)) if not more.isEmpty() else united
+    # Sets of n_a and n_b shingles have this many in common, so they differ in few columns,
+    # and share one among their few rarest.
+    overlap = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent) - 1e-9)
+    can_link = ((F.least("n_a", "n_b") >= overlap) & (F.col("place_a") <= F.col("n_a") - overlap + 1)
+                & (F.col("place_b") <= F.col("n_b") - overlap + 1))
+
+    def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
+        return rows.select("column", "space", F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "place", *more)))
+
+    # The set whose columns are shared most is likely the one that the others are copies of.
+    hubs = columns.groupBy("column", "space").agg(F.max(F.struct("common", "node", "n", "place")).alias("hub")).select("column", "space", "hub.*")
+    to_hubs = (side(columns, "a").join(side(hubs, "b"), ["column", "space"]).where((F.col("a") != F.col("b")) & can_link)
+               .select("a", "b").distinct())
+    links = _links(to_hubs, sets, percent).checkpoint()
+
+    # Columns whose sets are not yet all united: pairs between their components.
+    labelled = columns.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = labelled.groupBy("column", "space").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    rest = labelled.join(mixed.select("column", "space"), ["column", "space"], "leftsemi").checkpoint()
+    across = (side(rest, "a", "component").join(side(rest, "b", "component"), ["column", "space"])
+              .where((F.col("component_a") < F.col("component_b")) & can_link).select("a", "b").distinct())
+    final = connected_components(links.unionAll(_links(across, sets, percent).checkpoint()))
 
     low = rows.where("n > 0").groupBy("node").agg(F.min("key").alias("low"))
     members = low.join(final, "node", "left").select("node", "low", F.coalesce("component", "node").alias("component")).checkpoint()
