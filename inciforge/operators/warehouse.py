@@ -7,6 +7,7 @@ The warehouse is stored as Parquet, which enforces no keys, so the declared rule
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ..functions.numeric import percent
@@ -114,14 +115,20 @@ def role_frequency(ingredients: DataFrame, roles: DataFrame) -> DataFrame:
                                           (F.col("n_ingredients") / F.col("_total")).alias("share"))
 
 
+#: Errors that mean a source does not exist, as opposed to one that cannot be read.
+_MISSING = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def load_ingredients(readers, fallback: DataFrame | None = None) -> DataFrame:
     """The first non-empty ingredient table among ``readers`` (callables returning a
-    DataFrame or raising), else ``fallback``. Typical order: warehouse table, then the
+    DataFrame, or raising that there is no such table or path), else ``fallback``. Typical order: warehouse table, then the
     clean CSV export; a UTF-8 byte-order mark on the first CSV header is removed."""
     for read in readers:
         try:
             df = read()
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() not in _MISSING:
+                raise
             continue
         if df is None:
             continue

@@ -106,7 +106,7 @@ def _utf8_sample_ok(content: Column) -> Column:
 
 
 def _decode(content: Column, encoding: Column) -> Column:
-    body = F.when(encoding == "utf-8-sig", F.substring(content, 4, 1 << 30)).otherwise(content)
+    body = F.when(encoding == "utf-8-sig", F.substring(content, F.lit(4), F.length(content))).otherwise(content)
     latin = F.translate(F.decode(content, "ISO-8859-1"), "\u0080", "€")
     return F.when(encoding == "latin-1", latin).otherwise(F.make_valid_utf8(body.cast("string")))
 
@@ -121,15 +121,16 @@ def _field_pattern(d: str) -> str:
     A field starting with a double quote runs to the closing quote (doubled quotes
     stay inside), then any text up to the delimiter; an unterminated quote runs to
     the end of the line. Other fields run to the delimiter; quotes inside are literal.
+    Possessive repeats keep the matcher from recursing on every character of a long field.
     """
     de, dc = _DELIM_REGEX[d]
-    return rf'\G("(?:[^"]|"")*(?:"|\z)[^{dc}]*|[^{dc}]*)({de}|\z)'
+    return rf'\G("(?:[^"]++|"")*+(?:"|\z)[^{dc}]*|[^{dc}]*)({de}|\z)'
 
 
 def _unquote(c: Column) -> Column:
     """Value of a field as a CSV reader gives it: quotes removed, doubled quotes undoubled."""
-    body = F.regexp_extract(c, r'(?s)^"((?:[^"]|"")*)"?(.*)\z', 1)
-    tail = F.regexp_extract(c, r'(?s)^"((?:[^"]|"")*)"?(.*)\z', 2)
+    quoted = r'(?s)^"((?:[^"]++|"")*+)"?(.*)\z'
+    body, tail = F.regexp_extract(c, quoted, 1), F.regexp_extract(c, quoted, 2)
     return F.when(c.startswith('"'), F.concat(F.replace(body, F.lit('""'), F.lit('"')), tail)).otherwise(c)
 
 

@@ -14,13 +14,14 @@ def write_clean_csv(df: DataFrame, path: str, bom: bool = True) -> None:
     """Write ``df`` as CSV with a header row, replacing what ``path`` held.
 
     Nulls are empty fields; fields with the delimiter, quotes or line breaks are
-    double-quoted. With ``bom`` the first header name starts with U+FEFF, so each part
+    double-quoted; outer white space stays. With ``bom`` the first header name starts with U+FEFF, so each part
     file begins with the UTF-8 byte-order mark that spreadsheet tools expect.
     """
     out = df
     if bom and df.columns:
         out = df.withColumnRenamed(df.columns[0], BOM + df.columns[0])
     (out.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
 
 

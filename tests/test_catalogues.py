@@ -171,3 +171,18 @@ def test_line_split_matches_csv_module(spark, lines, delim):
     df = spark.createDataFrame([(l,) for l in lines], "line string")
     got = [r[0] for r in df.select(cat._split_cells(F.col("line"), F.lit(delim))).collect()]
     assert got == [next(csv.reader([l], delimiter=delim)) if l else [""] for l in lines]
+
+
+def test_long_quoted_cell_is_one_field(spark):
+    from pyspark.sql import functions as F
+
+    from inciforge.sources.catalogues import _split_cells
+    cell = 'x;""' * 50_000  # made up: longer than any stack could follow character by character
+    df = spark.createDataFrame([(f'a;"{cell}";b',)], "line string")
+    assert df.select(_split_cells(F.col("line"), F.lit(";")).alias("c")).first().c == ["a", cell.replace('""', '"'), "b"]
+
+
+def test_csv_export_keeps_outer_white_space(spark, scratch):
+    from inciforge.sources.sinks import read_clean_csv, write_clean_csv
+    write_clean_csv(spark.createDataFrame([("  padded name ", "b")], "name string, other string"), f"{scratch}/out")
+    assert read_clean_csv(spark, f"{scratch}/out").first().name == "  padded name "

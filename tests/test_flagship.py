@@ -2,8 +2,10 @@
 
 import re
 
+from pyspark.sql import functions as F
+
+from inciforge.functions.text import canonical_cas, canonical_name
 from inciforge.plans import catalogue, curation, registry
-from tests.test_text_rules import _py_canonical_cas, _py_canonical_name
 
 RATES = {"EUR": 1.0, "USD": 0.922, "GBP": 1.168, "CHF": 1.013}
 RANK = {"COSING": 0, "PubChem": 1, "ECHA": 2, "supplier": 3}
@@ -47,6 +49,12 @@ def py_price(r):
     return round(eur, 4) if unit == "kg" else round(eur * 1000, 4) if unit == "g" else None
 
 
+def standardised(spark, expression, values):
+    """Standard form of each value; the rules themselves are tested on their own."""
+    df = spark.createDataFrame([(v,) for v in set(values)], "v string")
+    return {r.v: r.s for r in df.select("v", expression(F.col("v")).alias("s")).collect()}
+
+
 def test_price_per_ingredient_matches_model(spark, sf001):
     reg = sorted((r.asDict() for r in registry.clean_registry_with_position(spark, sf001).collect()),
                  key=lambda r: (r["src_file"], r["line_no"]))
@@ -54,9 +62,11 @@ def test_price_per_ingredient_matches_model(spark, sf001):
     offers = sorted((r.asDict() for r in catalogue.offers(spark, sf001).collect()), key=key)
     stacked = ([dict(r, source="COSING", name=r["inci_name"]) for r in reg]
                + [dict(r, source="supplier", name=r["ingredient_name"]) for r in offers])
+    cas_of = standardised(spark, canonical_cas, [r["cas"] for r in stacked])
+    name_of = standardised(spark, canonical_name, [r["name"] for r in stacked])
     best = {}
     for o, r in enumerate(stacked, 1):
-        r["ord"], r["ccas"], r["own"] = o, _py_canonical_cas(r["cas"]), _py_canonical_name(r["name"])
+        r["ord"], r["ccas"], r["own"] = o, cas_of[r["cas"]], name_of[r["name"]]
         if r["ccas"]:
             cand = (RANK.get(r["source"], 99), o, r["own"])
             best[r["ccas"]] = min(best.get(r["ccas"], cand), cand)
@@ -75,7 +85,7 @@ def test_price_per_ingredient_matches_model(spark, sf001):
         g = got[o]
         assert g[:3] == e[:3], (o, g, e)
         # prices round half-even at 4 places; at an exact decimal tie the double may fall either side
-        assert abs(g[3] - e[3]) <= 1.000001e-4 * max(1.0, abs(e[3])), (o, g, e)
+        assert abs(g[3] - e[3]) <= 1.001e-4, (o, g, e)
 
 
 def test_cheapest_offer_and_merge_match_model(spark, sf001):
