@@ -193,15 +193,19 @@ def similar_name_pairs(names: DataFrame, threshold: float = DEFAULT_THRESHOLD,
     use the q-gram filter over every name long enough to be its partner.
     """
     names = names.where(F.col("name").isNotNull()).select("name", F.length("name").alias("len")).checkpoint(eager=True)
-    short = _segment_candidates(names.where(F.col("len") <= long_name), threshold)
-    min_partner = int(long_name * threshold / (2.0 - threshold))
-    longish = names.where(F.col("len") >= min_partner)
-    long_pairs = (_qgram_candidates(longish, threshold)
-                  .where((F.length("x") > long_name) | (F.length("y") > long_name)))
-    # The distinct candidates are materialised once; verification reads them.
-    cand = short.unionByName(long_pairs).distinct().checkpoint(eager=True)
+    # The edits of two names of n characters destroy up to 2 * q * (1 - threshold) * n q-grams,
+    # which has to leave some; where not even single characters do, segments serve all names.
+    q = next((q for q in range(QGRAM, 0, -1) if 2 * q * (1 - threshold) <= 0.95), 0)
+    short = _segment_candidates(names.where(F.col("len") <= long_name) if q else names, threshold)
+    cand = short
+    if q:
+        min_partner = int(long_name * threshold / (2.0 - threshold))
+        longish = names.where(F.col("len") >= min_partner)
+        cand = cand.unionByName(_qgram_candidates(longish, threshold, q)
+                                .where((F.length("x") > long_name) | (F.length("y") > long_name)))
+    # The cheap distance test comes first; what passes is materialised once for verification.
     total = F.length("x") + F.length("y")
-    cand = cand.where(F.levenshtein("x", "y") <= _max_distance(total, threshold))
+    cand = cand.where(F.levenshtein("x", "y") <= _max_distance(total, threshold)).distinct().checkpoint(eager=True)
     # Both directions in one Python pass; one explode emits the two ordered pairs.
     scored = cand.select("x", "y", _ratio_udf()("x", "y").alias("r"))
     both = F.array(

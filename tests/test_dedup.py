@@ -194,3 +194,16 @@ def test_long_names_use_exact_qgram_filter(spark):
     assert rows(dedup.similar_name_pairs(df, 0.95), "name_a", "name_b", "ratio") == exp
     assert rows(dedup.similar_name_pairs(df, 0.95, long_name=50), "name_a", "name_b", "ratio") == exp
     assert rows(dedup.similar_name_pairs(df, 0.9, long_name=50), "name_a", "name_b", "ratio") == brute_pairs(sorted(names), 0.9)
+
+
+def test_long_names_are_found_at_lower_thresholds(spark):
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    base = "".join(rng.choice(letters) for _ in range(210))
+    names = [base, base + "".join(rng.choice(letters) for _ in range(105))]  # made up: one continues the other
+    names += ["".join(c if rng.random() > 0.12 else rng.choice(letters) for c in base) for _ in range(3)]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    for threshold in (0.8, 0.7):
+        got = {(r.name_a, r.name_b) for r in dedup.similar_name_pairs(df, threshold).collect()}
+        assert got == {(a, b) for a in names for b in names
+                       if a != b and SequenceMatcher(None, a, b).ratio() >= threshold}
