@@ -121,6 +121,7 @@ def _features(p: Column) -> list[Column]:
 _EXAMPLES = (
     (0, 1, "mail ~ (at) ~ (dot) com"), (0, 1, "write to ~.~ [at] ~ [dot] org please"), (0, 1, "~ at ~ dot net"),
     (0, 1, "contact ~_~ (at) ~.com today"), (0, 1, "reach ~## at ~ dot ~ dot edu"), (0, 1, "~-~ [at] ~.info"),
+    (0, 1, "~ (at) ~ (dot) org"), (0, 1, "~ [at] ~ [dot] de"), (0, 1, "~.~ (at) ~ (dot) net"),
     (0, 0, "they look at one dot after another"), (0, 0, "the pen stops at each dot on paper"), (0, 0, "~ (at) noon. ~ left"),
     (0, 0, "stay [at] home. then ~"), (0, 0, "price (at) ##.## each"), (0, 0, "sold (at) ### dot two"),
     (1, 1, "host 2001:db8:##:#a:b#:##:#f:#1"), (1, 1, "server fe80:###:#b:c#:##d#:#"), (1, 1, "from 2a0#:##:###:#c::#"),
@@ -142,7 +143,8 @@ def _examples(spark: SparkSession, copies: int) -> DataFrame:
     rows = F.array(*(F.struct(F.lit(k).alias("wanted"), F.lit(y).alias("label"), F.lit(t).alias("form")) for k, y, t in _EXAMPLES))
     filled = F.array_join(F.transform(F.split("form", ""), lambda c, i: F.when(
         c == "#", (F.pmod(F.xxhash64("id", "form", i), F.lit(9)) + 1).cast("string")).when(
-        c == "~", F.translate(F.substring(F.hex(F.xxhash64("id", i, "form")), 1, 6), "0123456789", "aeioulmnrs")).otherwise(c)), "")
+        c == "~", F.translate(F.substring(F.hex(F.xxhash64("id", i, "form")), F.lit(1), F.pmod(F.xxhash64(i, "id"), F.lit(8)).cast("int") + 2),
+                                "0123456789", "aeioulmnrs")).otherwise(c)), "")
     return (spark.range(copies).select("id", F.explode(rows).alias("r")).select("id", "r.*")
             .select("id", "wanted", "label", F.concat(F.lit("so "), filled, F.lit(" so")).alias("text")))
 
