@@ -34,6 +34,8 @@ _FACTORS = mix(np.arange(11, 75, dtype=np.uint64)) | np.uint64(1)
 _HALF = np.uint64(1 << 63)
 #: Size, in 64-bit words, of the filter that recognises remaining documents before their sets are moved.
 _FILTER_WORDS = 1 << 18
+#: Classes of columns whose parities a set carries, in 64-bit words.
+_PARITY_WORDS = 16
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, words: int) -> list[np.ndarray]:
@@ -59,6 +61,12 @@ def _node(part: np.ndarray) -> int:
     return int(mix(mix(part).sum(keepdims=True) + np.uint64(len(part)))[0].astype(np.int64)) if len(part) else 0
 
 
+def _parities(part: np.ndarray) -> np.ndarray:
+    """Whether a set has an odd number of columns in each class, as bits."""
+    classes = (part & np.uint64(64 * _PARITY_WORDS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(classes, minlength=64 * _PARITY_WORDS).astype(np.uint8) & 1).view(np.int64)
+
+
 def _rows_with_marks(docs: DataFrame, words: int, spare: float, blocks: int) -> DataFrame:
     """Per row of ``docs``: ``key``, ``node``, ``n`` (set size) and ``open``, if it can have partners."""
     about = T.ArrayType(T.StructType([T.StructField("key", docs.schema["key"].dataType), T.StructField("node", T.LongType()),
@@ -120,7 +128,7 @@ def _rows_with_marks(docs: DataFrame, words: int, spare: float, blocks: int) ->
 
 
 def _sets_of(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """``node``, ``n`` and ``columns`` of the nodes, whose ``key`` is that of a document with that set."""
+    """``node``, ``n``, ``columns`` and ``parities`` of the nodes, whose ``key`` is that of a document with that set."""
     word = F.expr(f"pmod(xxhash64(key), {_FILTER_WORDS})")
     bit = F.expr("shiftleft(1L, cast(pmod(shiftright(xxhash64(key), 32), 64) as int))")
 
@@ -130,14 +138,17 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
             size = np.array([len(s) for s in sets], np.int64)
             yield pa.record_batch(
                 [pa.array([_node(s) for s in sets], pa.int64()), pa.array(size),
-                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)).astype(np.int32)), pa.array(np.concatenate(sets).view(np.int64)))],
-                names=["node", "n", "columns"])
+                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)).astype(np.int32)), pa.array(np.concatenate(sets).view(np.int64))),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * _PARITY_WORDS),
+                                          pa.array(np.concatenate([_parities(s) for s in sets])))],
+                names=["node", "n", "columns", "parities"])
 
     # A bit filter of fixed size spares most texts the way to the workers; the join below is exact.
     known = nodes.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     likely = docs.withColumn("word", word).join(F.broadcast(known), "word").where(F.col("bits").bitwiseAND(bit) != 0)
-    sets = likely.select("text").mapInArrow(run, "node bigint, n bigint, columns array<bigint>")
-    return sets.join(nodes.select("node"), "node", "leftsemi").groupBy("node").agg(F.first("n").alias("n"), F.first("columns").alias("columns"))
+    sets = likely.select("text").mapInArrow(run, "node bigint, n bigint, columns array<bigint>, parities array<bigint>")
+    return (sets.join(nodes.select("node"), "node", "leftsemi")
+            .groupBy("node").agg(*(F.first(c).alias(c) for c in ("n", "columns", "parities"))))
 
 
 def _rare_columns(sets: DataFrame, spare: float) -> DataFrame:
@@ -206,9 +217,12 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     # Columns whose sets are not yet all united: pairs between their components.
     labelled = columns.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = labelled.groupBy("column", "space").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    rest = labelled.join(mixed.select("column", "space"), ["column", "space"], "leftsemi").checkpoint()
-    across = (side(rest, "a", "component").join(side(rest, "b", "component"), ["column", "space"])
-              .where((F.col("component_a") < F.col("component_b")) & can_link).select("a", "b").distinct())
+    rest = (labelled.join(mixed.select("column", "space"), ["column", "space"], "leftsemi")
+            .join(sets.select("node", "parities"), "node").checkpoint())
+    odd = sum(F.bit_count(F.get("parities_a", F.lit(i)).bitwiseXOR(F.get("parities_b", F.lit(i)))) for i in range(_PARITY_WORDS))
+    across = (side(rest, "a", "component", "parities").join(side(rest, "b", "component", "parities"), ["column", "space"])
+              .where((F.col("component_a") < F.col("component_b")) & can_link & (odd <= F.col("n_a") + F.col("n_b") - 2 * overlap))
+              .select("a", "b").distinct())
     final = connected_components(links.unionAll(_links(across, sets, percent).checkpoint()))
 
     low = rows.where("n > 0").groupBy("node").agg(F.min("key").alias("low"))
