@@ -13,12 +13,13 @@
   Names over ``LONG_NAME`` characters, where segment probes would grow with the cube
   of the length, use an exact q-gram prefix filter instead.
 * Greedy survivors: the sequential "less complete row loses" rule only interacts
-  within a connected component of the match graph. Components are labelled with
-  iterative min-label propagation (checkpointed each round). A component holding a
-  single name is a clique of equal names whose survivor is its first most complete
-  row, computed by aggregation; components with several names are co-located, sorted
-  by (component, ord) and run the exact rule in one ``mapInPandas`` call per partition
-  over (ord, name, completeness, matching names) only.
+  within a connected component of the match graph. Of the rows with one name, only
+  those more complete than all earlier ones matter, so an aggregate first leaves at
+  most one row per name and completeness value. A component holding a single name is a
+  clique of equal names whose survivor is its first most complete row, computed by
+  aggregation; components with several names are co-located, sorted by (component, ord)
+  and run the exact rule in one ``mapInPandas`` call per partition over (ord, name,
+  completeness, matching names) only.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
 from ._workers import ship_to_workers
+from .components import connected_components
 
 ship_to_workers(__name__)
 
@@ -232,42 +233,13 @@ def fuzzy_pairs(harmonized: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
 # ------------------------------------------------------------- components
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Label every node with the smallest initial label in its connected component.
-
-    ``nodes``: (node, label); ``edges``: (src, dst), read as undirected. Each round
-    sends labels across edges and keeps the minimum; the labels are checkpointed to
-    the shared checkpoint folder so lineage stays short and a lost executor only
-    recomputes one round.
-    """
-    checkpoint_dir(nodes.sparkSession)
-    und = (edges.select("src", "dst")
-           .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True))
-    labels = nodes.select("node", "label").checkpoint(eager=True)
-    for _ in range(max_rounds):
-        sent = (und.join(labels.withColumnRenamed("node", "src"), "src")
-                .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("sent")))
-        new = (labels.join(sent, "node", "left")
-               .select("node", F.least("label", F.coalesce("sent", "label")).alias("label"),
-                       (F.col("sent") < F.col("label")).alias("_moved"))
-               .checkpoint(eager=True))
-        labels = new.select("node", "label")
-        if new.where("_moved").isEmpty():
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels
-
-
 def _name_components(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """(_lname, comp, n_names) where comp is the smallest ord of the component's rows."""
-    nodes = rows.groupBy(F.col("_lname").alias("node")).agg(F.min("ord").alias("label"))
-    edges = pairs.select(F.col("name_a").alias("src"), F.col("name_b").alias("dst"))
-    labels = connected_components(nodes, edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_names"))
-    return (labels.join(sizes, "label")
-            .select(F.col("node").alias("_lname"), F.col("label").alias("comp"), "n_names"))
+    found = connected_components(pairs, "name_a", "name_b").withColumnRenamed("node", "_lname")
+    names = (rows.groupBy("_lname").agg(F.min("ord").alias("_first")).join(found, "_lname", "left")
+             .withColumn("component", F.coalesce("component", "_lname")))
+    groups = names.groupBy("component").agg(F.min("_first").alias("comp"), F.count(F.lit(1)).alias("n_names"))
+    return names.join(groups, "component").select("_lname", "comp", "n_names")
 
 
 def name_clusters(harmonized: DataFrame, threshold: float = DEFAULT_THRESHOLD,
@@ -359,12 +331,24 @@ def _survivors_of(data: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"ord": pd.Series(out, dtype="int64")})
 
 
+def leading_rows(rows: DataFrame) -> DataFrame:
+    """Of each name's rows (ord, _lname, _score), those more complete than all earlier ones.
+
+    Another row is dropped together with, or before, the earlier row that is at least as
+    complete, and drops nothing that this one would leave.
+    """
+    firsts = rows.groupBy("_lname", "_score").agg(F.min("ord").alias("ord"))
+    earlier = Window.partitionBy("_lname").orderBy("ord").rowsBetween(Window.unboundedPreceding, -1)
+    return (firsts.withColumn("_best", F.max("_score").over(earlier))
+            .where(F.col("_best").isNull() | (F.col("_score") > F.col("_best"))).select("ord", "_lname", "_score"))
+
+
 def dedup_fuzzy(harmonized: DataFrame, threshold: float = DEFAULT_THRESHOLD,
                 pairs: DataFrame | None = None) -> DataFrame:
     """Keyless rows that survive the greedy near-duplicate rule, unchanged."""
     rows = keyless_rows(harmonized)
     pairs = fuzzy_pairs(harmonized, threshold) if pairs is None else pairs
-    slim = rows.select("ord", "_lname", "_score")
+    slim = leading_rows(rows).checkpoint(eager=True)
     comps = _name_components(slim, pairs).checkpoint(eager=True)
     tagged = slim.join(comps, "_lname")
     # Components made of one name: a clique, whose survivor is its first most complete row.

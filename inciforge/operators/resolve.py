@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import canonical_cas, canonical_name
+from ..session import checkpoint_dir
 from .ordering import assign_order
 
 # Authority of each source when rows sharing a CAS number disagree on the name
@@ -13,6 +14,9 @@ from .ordering import assign_order
 SOURCE_RANK = {"COSING": 0, "PubChem": 1, "ECHA": 2, "supplier": 3}
 OTHER_SOURCE_RANK = 99
 
+# A CAS number is hot if it holds more than one in so many of the rows with a CAS number.
+HOT_SHARE = 1000
+
 # Columns of the stacked table after ord, source and name, in order.
 UNION_COLUMNS = ("ref_no", "inci_name", "inn_name", "ph_eur_name", "cas", "ec", "description",
                  "restriction", "function", "update_date", "file", "sheet", "page", "row_no",
@@ -54,19 +58,25 @@ def harmonize(df: DataFrame, source_rank: dict[str, int] | None = None) -> DataF
 
     Rows sharing a non-empty canonical CAS take the canonical name of the member with
     the smallest (source rank, ord); rows without a CAS keep their own. Keyless rows
-    bypass the join entirely, so the empty key never becomes one hot shuffle partition;
-    the per-CAS winner is a partial aggregate, and the join back lets adaptive execution
-    broadcast the winners or split a hot CAS.
+    bypass the join entirely, so the empty key never becomes one hot shuffle partition.
+    The per-CAS winner is a partial aggregate. Winners of CAS numbers with more than one
+    in ``HOT_SHARE`` of the keyed rows, at most ``HOT_SHARE`` of them, are broadcast, so
+    their rows stay where they are; the others are joined by a shuffle.
     """
+    checkpoint_dir(df.sparkSession)
     rank = _rank(source_rank or SOURCE_RANK)
     canon = df.withColumns({"canonical_cas": canonical_cas("cas"), "canonical_name": canonical_name("name")})
     keyed = canon.where(F.col("canonical_cas") != "")
     keyless = canon.where(F.col("canonical_cas") == "")
     best = (keyed.groupBy("canonical_cas")
-            .agg(F.min_by("canonical_name", F.struct(rank, F.col("ord"))).alias("_best")))
-    resolved = (keyed.join(best, "canonical_cas")
-                .withColumn("canonical_name", F.col("_best")).drop("_best"))
-    return resolved.select(*canon.columns).unionByName(keyless)
+            .agg(F.min_by("canonical_name", F.struct(rank, F.col("ord"))).alias("_best"), F.count(F.lit(1)).alias("_n"))
+            .checkpoint())
+    total = best.agg(F.sum("_n")).first()[0] or 0
+    is_hot = F.col("_n") * HOT_SHARE > total
+    hot, rest = best.where(is_hot).drop("_n"), best.where(~is_hot).drop("_n")
+    resolved = keyed.join(F.broadcast(hot), "canonical_cas").unionByName(
+        keyed.join(F.broadcast(hot.select("canonical_cas")), "canonical_cas", "left_anti").join(rest, "canonical_cas"))
+    return resolved.withColumn("canonical_name", F.col("_best")).select(*canon.columns).unionByName(keyless)
 
 
 def resolve_synonyms(df: DataFrame, source_rank: dict[str, int] | None = None) -> DataFrame:

@@ -81,9 +81,12 @@ def curation_frames(spark, base_dir, threshold=dedup.DEFAULT_THRESHOLD, rates=No
     reg = registry.clean_registry_with_position(spark, base_dir)
     responses = read_table(spark, base_dir, "lookup_responses")
     enriched, _ = run_enrichment(reg, responses, cache_dir=cache_dir)
-    enriched = enriched.drop("checked_in_run", "source")
-    offers = catalogue.offers(spark, base_dir)
-    union = union_sources(enriched, offers)
+    return _frames(reg, enriched.drop("checked_in_run", "source"), catalogue.offers(spark, base_dir), threshold, rates, vat)
+
+
+def _frames(reg: DataFrame, entries: DataFrame, offers: DataFrame, threshold=dedup.DEFAULT_THRESHOLD,
+            rates=None, vat=None) -> dict[str, DataFrame]:
+    union = union_sources(entries, offers)
     harmonized = harmonize(union).checkpoint(eager=True)
     deduped = dedup.dedup_hybrid(harmonized, threshold).checkpoint(eager=True)
     priced = pricing.normalize_prices(deduped, rates, vat)
@@ -131,7 +134,9 @@ def run_summary_job(spark, base_dir):
 
 
 def stage_audit_job(spark, base_dir):
-    return stage_audit_from(spark, base_dir, curation_frames(spark, base_dir))
+    """Row counts of every stage from registry and catalogues alone, without looked-up structures."""
+    reg = registry.clean_registry_with_position(spark, base_dir)
+    return stage_audit_from(spark, base_dir, _frames(reg, reg, catalogue.offers(spark, base_dir)))
 
 
 def publish_from(curated: DataFrame, out_dir: str) -> DataFrame:

@@ -285,20 +285,19 @@ def scan_catalogue_tables(cells: DataFrame) -> DataFrame:
 def map_headers(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Every header cell of every catalogue file with its 1-based position and target.
 
-    ``used`` marks the leftmost position of each target within its file. A workbook's
-    sheets are reported once per position, from its first sheet by name.
+    Every sheet of a workbook has its own header; ``sheet`` is null for other files.
+    ``used`` marks the leftmost position of each target within its file and sheet.
     """
-    sheets = (_sheet_headers(cells.where(file_extension(F.col("file")).isin("xlsx", "xls")))
-              .groupBy("file").agg(F.min_by("header_cells", "sheet").alias("header_cells")))
+    sheets = _sheet_headers(cells.where(file_extension(F.col("file")).isin("xlsx", "xls"))).select("file", "sheet", "header_cells")
     pdf = (_pdf_headers(_pdf_rows(cells.where(file_extension(F.col("file")) == "pdf")))
            .where(F.col("header_cells").isNotNull()).select("file", "header_cells"))
-    headers = _csv_header_cells(files).unionByName(sheets).unionByName(pdf)
+    headers = _csv_header_cells(files).unionByName(pdf).unionByName(sheets, allowMissingColumns=True)
     targets = F.transform("header_cells", header_target)
-    exploded = headers.select("file", targets.alias("targets"),
+    exploded = headers.select("file", "sheet", targets.alias("targets"),
                               F.posexplode("header_cells").alias("idx", "header"))
     target = F.col("targets")[F.col("idx")]
     return exploded.select(
-        "file", (F.col("idx") + 1).cast("int").alias("position"), "header", target.alias("target"),
+        "file", "sheet", (F.col("idx") + 1).cast("int").alias("position"), "header", target.alias("target"),
         (target.isNotNull() & (F.array_position("targets", target) == F.col("idx") + 1)).alias("used"))
 
 

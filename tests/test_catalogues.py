@@ -186,3 +186,20 @@ def test_csv_export_keeps_outer_white_space(spark, scratch):
     from inciforge.sources.sinks import read_clean_csv, write_clean_csv
     write_clean_csv(spark.createDataFrame([("  padded name ", "b")], "name string, other string"), f"{scratch}/out")
     assert read_clean_csv(spark, f"{scratch}/out").first().name == "  padded name "
+
+
+def test_every_sheet_has_its_own_header(spark):
+    files = spark.createDataFrame([("a/acme.csv", b"Name;Price;unit price\nx;1;2\n")], "path string, content binary")
+    cells = spark.createDataFrame(
+        [("b.xlsx", "one", None, 1, ["Produit", "CAS"]), ("b.xlsx", "two", None, 1, ["CAS", "Devise", None]),
+         ("c.pdf", None, 1, 1, ["Nom", "Pays"])],
+        "file string, sheet string, page int, row_no int, cells array<string>")
+    found = cat.map_headers(files, cells).collect()
+    got = {(r.file, r.sheet, r.position): (r.target, r.used) for r in found}
+    assert len(found) == len(got)
+    assert got == {
+        ("a/acme.csv", None, 1): ("ingredient_name", True), ("a/acme.csv", None, 2): ("price_raw", True),
+        ("a/acme.csv", None, 3): ("price_raw", False),
+        ("b.xlsx", "one", 1): ("ingredient_name", True), ("b.xlsx", "one", 2): ("cas", True),
+        ("b.xlsx", "two", 1): ("cas", True), ("b.xlsx", "two", 2): ("currency", True), ("b.xlsx", "two", 3): (None, False),
+        ("c.pdf", None, 1): ("ingredient_name", True), ("c.pdf", None, 2): (None, False)}

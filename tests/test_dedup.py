@@ -207,3 +207,25 @@ def test_long_names_are_found_at_lower_thresholds(spark):
         got = {(r.name_a, r.name_b) for r in dedup.similar_name_pairs(df, threshold).collect()}
         assert got == {(a, b) for a in names for b in names
                        if a != b and SequenceMatcher(None, a, b).ratio() >= threshold}
+
+
+def test_names_of_hot_and_rare_cas_numbers(spark):
+    from inciforge.operators.resolve import harmonize
+    rows = [(i, "supplier", f"offer {i}", "50-00-0") for i in range(2, 3000)]
+    rows += [(1, "COSING", "formaldehyde", "50-00-0"), (5000, "supplier", "glycerol", "56-81-5"),
+             (5001, "COSING", "glycerin", "56815"), (5002, "supplier", "no number", None)]
+    got = harmonize(spark.createDataFrame(rows, "ord long, source string, name string, cas string"))
+    names = {r.ord: r.canonical_name for r in got.collect()}
+    assert len(names) == len(rows) == got.count()
+    assert {names[i] for i in range(1, 3000)} == {"Formaldehyde"}
+    assert (names[5000], names[5001], names[5002]) == ("Glycerin", "Glycerin", "No Number")
+
+
+def test_leading_rows_leave_the_same_survivors(spark):
+    rng = random.Random(3)
+    rows = [(i, rng.choice("abcd"), rng.randint(1, 5)) for i in range(200)]
+    lead = dedup.leading_rows(spark.createDataFrame(rows, "ord long, _lname string, _score int")).toPandas()
+    pairs = pd.DataFrame([("a", "b"), ("b", "a"), ("b", "c")], columns=["name_a", "name_b"])
+    whole = pd.DataFrame(rows, columns=["ord", "_lname", "_score"])
+    assert len(lead) <= 20
+    assert sorted(dedup.greedy_survivors(lead, pairs)) == sorted(dedup.greedy_survivors(whole, pairs))
