@@ -5,17 +5,19 @@ the previous word's backoff weight times the word's own probability. That in tur
 discounted count, or the mass left for unknown words. Discounts are Good-Turing estimates
 (Katz, 1987), and backoff weights make the probabilities after each word sum to one.
 
-Words with a relative frequency of at least 2**-16 have pairs of their own; there are
-65,536 at most, so their tables have a fixed size. In pairs all other words, unknown ones
-included, count as one class, which they share by their own probabilities. Counts of
-words and pairs are stored in tables partitioned by key. Documents send what they need
-from a block to it, and get back sums.
+Every word of the corpus has pairs of its own, however rare it is. Pairs are counted under
+the full hashes of both words and stored in a table partitioned by the first one, with the
+second one's own count, so that each partition can derive the backoff weights of its words.
+Documents send what they need from a partition to it, and get back sums. For that, a text's
+score is taken as if no pair were known, which needs single words only; each known pair
+then adds the difference. Values of the most frequent words are also sent with the tasks,
+which saves looking them up and changes no result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,9 @@ from .ragged import text_slices, word_hashes
 #: Stands for the end of a text, and for what is before its first word.
 END = np.uint64(0x5DEECE66D1234567)
 _FREQUENT = 1 << 16
-_TABLE = "block int, keys binary, counts binary"
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_PAIRS = ("before", "words", "counts", "own")
+_TABLE = ", ".join(["block int", *(f"{c} binary" for c in _PAIRS)])
 
 
 def text_tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,138 +71,192 @@ def _word_block(words: np.ndarray, blocks: int) -> np.ndarray:
     return ((words >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Number of bytes that a value needs, then all their first bytes, all second bytes and so on.
+
+    Sorted values and many small ones compress well in this order.
+    """
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+
+
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    data = np.frombuffer(packed.as_buffer(), np.uint8)
+    width = int(data[0])
+    values = np.zeros(((len(data) - 1) // width, 8), np.uint8)
+    values[:, :width] = data[1:].reshape(width, -1).T
+    return values.view("<u8").ravel()
+
+
 def _by_block(block: np.ndarray, blocks: int, *arrays: np.ndarray) -> Iterator[list[np.ndarray]]:
-    order = np.argsort(block.astype(np.uint16), kind="stable")
+    order = np.argsort(block.astype(np.uint16 if blocks <= 1 << 16 else np.int64), kind="stable")
     cuts = np.searchsorted(block[order], np.arange(blocks + 1))
     arrays = [a[order] for a in arrays]
     return ([a[i:j] for a in arrays] for i, j in zip(cuts, cuts[1:]))
 
 
-def _count_keys(docs: DataFrame, blocks: int, keys_of: Callable, kind: str, path: str) -> None:
-    """Write how often each key occurs in all texts: counted in each slice, then in each block."""
+def _starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+
+
+def _packed(blocks: int, *parts: list[np.ndarray]) -> pa.RecordBatch:
+    columns = [pa.array([_pack(p[i]) if i < len(p) else None for p in parts], pa.binary()) for i in range(len(_PAIRS))]
+    return pa.record_batch([pa.array(range(blocks), pa.int32()), *columns], names=["block", *_PAIRS])
+
+
+def _before(tokens: np.ndarray) -> np.ndarray:
+    """The token before each; texts begin after the end of another."""
+    return np.append(END, tokens[:-1])
+
+
+def _count_pairs(docs: DataFrame, blocks: int, path: str) -> None:
+    """Write how often each word follows another, and how often it occurs at all."""
+    def sums(before: np.ndarray, words: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+        order = np.lexsort((before, words))
+        before, words, counts = before[order], words[order], counts[order]
+        first = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (before[1:] != before[:-1])))
+        return [before[first], words[first], np.add.reduceat(counts, first)]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, bounds in text_slices(batches, "text", 8 << 20):  # fewer repeated keys to send
-            keys, block_of = keys_of(*text_tokens(data, bounds))
-            keys, counts = np.unique(keys, return_counts=True)
-            parts = list(_by_block(block_of(keys), blocks, keys, counts.astype(np.uint32)))
-            yield pa.record_batch([pa.array(range(blocks), pa.int32()), *(pa.array([p[i].tobytes() for p in parts]) for i in (0, 1))],
-                                  names=["block", "keys", "counts"])
-
-    def merge(group: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in group["keys"]])
-        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in group["counts"]]).astype(np.int64)
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
-        counts = np.add.reduceat(counts, first) if len(first) else counts
-        return pa.table([group["block"][:1], pa.array([keys[first].tobytes()]), pa.array([counts.tobytes()])], names=["block", "keys", "counts"])
-
-    (docs.mapInArrow(count, _TABLE).groupBy("block").applyInArrow(merge, _TABLE).write.mode("errorifexists").parquet(path))
-
-
-def _scan(table: DataFrame, kind: str, fn: Callable, schema: str) -> DataFrame:
+        for _, data, bounds in text_slices(batches, "text", 8 << 20):  # fewer repeated pairs to send
+            tokens, _ = text_tokens(data, bounds)
+            pairs = sums(_before(tokens), tokens, np.ones(len(tokens), np.int64))
+            yield _packed(blocks, *_by_block(_word_block(pairs[1], blocks), blocks, *pairs))
+
+    def columns(group: pa.Table, names: tuple[str, ...]) -> list[np.ndarray]:
+        return [np.concatenate([_unpack(x) for x in group[c]]) for c in names]
+
+    def by_word(group: pa.Table) -> pa.Table:
+        """All pairs that end with a word are here, so their sum is the word's own count."""
+        before, words, counts = columns(group, _PAIRS[:3])
+        if not len(words):
+            return pa.Table.from_batches([_packed(0)])
+        before, words, counts = sums(before, words, counts)
+        first = _starts(words)
+        own = np.repeat(np.add.reduceat(counts, first), np.diff(np.append(first, len(words))))
+        return pa.Table.from_batches([_packed(blocks, *_by_block(_word_block(before, blocks), blocks, before, words, counts, own))])
+
+    def by_history(group: pa.Table) -> pa.Table:
+        parts = columns(group, _PAIRS)
+        order = np.lexsort((parts[1], parts[0]))
+        return pa.table([group["block"][:1], *(pa.array([_pack(p[order])]) for p in parts)], names=["block", *_PAIRS])
+
+    conf, key = docs.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    old = conf.get(key, None)
+    conf.set(key, "true")  # the counts sent are of no use once the table is written
+    try:
+        (docs.mapInArrow(count, _TABLE).groupBy("block").applyInArrow(by_word, _TABLE)
+         .groupBy("block").applyInArrow(by_history, _TABLE).write.mode("errorifexists").parquet(path))
+    finally:
+        conf.unset(key) if old is None else conf.set(key, old)
+
+
+def _scan(table: DataFrame, fn: Callable, schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, counts in zip(batch.column("keys"), batch.column("counts")):
-                yield fn(np.frombuffer(keys.as_buffer(), kind), np.frombuffer(counts.as_buffer(), np.int64))
+            for row in zip(*(batch.column(c) for c in _PAIRS)):
+                yield fn(*_stored(row))
 
     return table.mapInArrow(run, schema)
 
 
-def _count_of_counts(table: DataFrame, kind: str) -> tuple[int, int, np.ndarray]:
-    """Sum of the counts, number of keys, and number of keys with each count from 0 to 6."""
-    def count(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        few = np.bincount(counts[counts < 7], minlength=7)
-        return pa.record_batch([pa.array([int(x)]) for x in (counts.sum(), len(keys), *few)], names=names)
+def _stored(row: tuple[pa.Scalar, ...]) -> list[np.ndarray]:
+    before, words, counts, own = map(_unpack, row)
+    return [before, words, counts.astype(np.int64), own.astype(np.int64)]
 
-    names = ["total", "keys", *(f"n{r}" for r in range(7))]
-    row = _scan(table, kind, count, ", ".join(f"{n} bigint" for n in names)).agg(*(F.sum(n) for n in names)).first()
-    total, keys, *few = (x or 0 for x in row)
-    return total, keys, np.array(few)
+
+def _count_of_counts(table: DataFrame) -> tuple[int, int, np.ndarray, np.ndarray]:
+    """Number of tokens and of distinct ones, and how many words and pairs have each count from 0 to 6."""
+    def count(before: np.ndarray, words: np.ndarray, counts: np.ndarray, own: np.ndarray) -> pa.RecordBatch:
+        n = np.add.reduceat(counts, _starts(before)) if len(before) else counts
+        few = [np.bincount(x[x < 7], minlength=7) for x in (n, counts)]
+        return pa.record_batch([pa.array([int(x)]) for x in (n.sum(), len(n), *few[0], *few[1])], names=names)
+
+    names = ["total", "words", *(f"{kind}{r}" for kind in "wp" for r in range(7))]
+    row = _scan(table, count, ", ".join(f"{n} bigint" for n in names)).agg(*(F.sum(n) for n in names)).first()
+    total, distinct, *few = (x or 0 for x in row)
+    return total, distinct, np.array(few[:7]), np.array(few[7:])
+
+
+def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each key in the sorted ``known``, and whether it is there."""
+    if not len(known):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return at, known[at] == keys
 
 
 @dataclass
 class KatzModel:
-    """The parts of the model that have a fixed size, and the path of its tables."""
+    """The parts of the model that have a fixed size, and the path of its table."""
 
     path: str
     blocks: int
     trained: int               # training tokens
     total: float               # what discounted word counts are divided by
     distinct: int              # distinct training tokens
-    words: np.ndarray          # frequent words, sorted; the code of a word is its place plus one
-    counts: np.ndarray         # their training counts, with one for code 0
     word_factors: np.ndarray
     pair_factors: np.ndarray
-    class_p: np.ndarray        # probability of each code on its own; 0 stands for all other words
     unknown_p: float           # mass of the unknown words
-    seen_log: np.ndarray       # log10 of what scales a discounted pair count after each code
-    backoff_log: np.ndarray    # log10 of each code's backoff weight
-
-    def codes(self, words: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at + 1, 0).astype(np.uint32)
+    words: np.ndarray          # the most frequent words, sorted
+    counts: np.ndarray         # their training counts
+    alone: np.ndarray          # what each of them adds to a score, see ``weights``
 
     def word_p(self, counts: np.ndarray) -> np.ndarray:
         return np.where(counts > 0, _discounted(counts, self.word_factors) / max(self.total, 1), self.unknown_p)
 
-    def pairs(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Codes of each token and the one before; a text begins after an end."""
-        codes = self.codes(tokens)
-        before = np.append(self.codes(np.array([END])), codes[:-1])
-        return (before << np.uint32(16)) | codes
+    def weights(self, before: np.ndarray, words: np.ndarray, counts: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Values of the pairs of a partition, which are sorted by the word ``before``.
+
+        Returns the distinct words before, their counts, log10 of their backoff weights, and
+        for each pair log10 of its probability over the one it would have by backing off.
+        """
+        if not len(before):
+            return before, counts, np.zeros(0), np.zeros(0)
+        first = _starts(before)
+        place = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(before))))
+        n, kept, p = np.add.reduceat(counts, first), _discounted(counts, self.pair_factors), self.word_p(own)
+        lost = np.add.reduceat(counts - kept, first)
+        # Where all counts are too large for a discount, one more occurrence is left to other words.
+        spare = lost == 0
+        divisor, lost = n + spare, lost + spare
+        unseen_p = np.maximum(1 - np.add.reduceat(p, first), self.unknown_p)
+        backoff = np.log10(lost / divisor / unseen_p)
+        return before[first], n, backoff, np.log10(kept / divisor[place] / p) - backoff[place]
 
 
 def fit_katz(docs: DataFrame, path: str, text: str = "text") -> KatzModel:
-    """Count the texts of ``docs`` into tables at ``path`` and derive the model from them.
+    """Count the texts of ``docs`` into a table at ``path`` and derive the model from it.
 
     Null and empty texts are ends without words. Without any document every token is unknown.
     """
     spark = docs.sparkSession
     blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(docs[text].alias("text"))
-    _count_keys(texts, blocks, lambda t, _: (t, lambda k: _word_block(k, blocks)), "u8", f"{path}/words")
-    word_table = spark.read.schema(_TABLE).parquet(f"{path}/words")
-    total, distinct, few = _count_of_counts(word_table, "u8")
-    least = max(1, -(-total // (_FREQUENT - 2)))
-    names = ["word", "n"]
-    frequent = _scan(word_table, "u8", lambda k, c: pa.record_batch(
-        [pa.array(k[c >= least].view(np.int64)), pa.array(c[c >= least])], names=names), "word bigint, n bigint").toArrow()
-    words = np.asarray(frequent["word"]).astype(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    words, counts = words[order], np.append(0, np.asarray(frequent["n"]).astype(np.int64)[order])
-    if not len(words):
-        words, counts = np.array([END]), np.array([0, 0])
+    _count_pairs(docs.select(docs[text].alias("text")), blocks, f"{path}/pairs")
+    table = spark.read.schema(_TABLE).parquet(f"{path}/pairs")
+    total, distinct, few, few_pairs = _count_of_counts(table)
     factors = good_turing(few)
     # What the discounts take from the counts goes to unknown words.
     r = np.arange(len(factors))
     unknown = float((few[:len(factors)] * r * (1 - factors)).sum() / total) if total else 1.0
-    model = KatzModel(path, blocks, total, total, distinct, words, counts, factors, factors, np.zeros(0), max(unknown, 1 / (total + distinct + 1)),
-                      np.zeros(0), np.zeros(0))
+    none = np.zeros(0)
+    model = KatzModel(path, blocks, total, total, distinct, factors, good_turing(few_pairs), max(unknown, 1 / (total + distinct + 1)),
+                      none.astype(np.uint64), none.astype(np.int64), none)
     if unknown < model.unknown_p:
         model.total = total / (1 - model.unknown_p)
-    class_p = np.append(0, model.word_p(counts[1:])) if total else np.zeros(len(counts))
-    class_p[0] = max(1 - class_p.sum(), model.unknown_p)
-    model.class_p = class_p
-    _count_keys(texts, blocks, lambda t, o: (model.pairs(t, o), lambda k: k % np.uint32(blocks)), "u4", f"{path}/pairs")
-    pair_table = spark.read.schema(_TABLE).parquet(f"{path}/pairs")
-    model.pair_factors = good_turing(_count_of_counts(pair_table, "u4")[2])
-
-    def histories(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        before, at = np.unique(keys >> np.uint32(16), return_inverse=True)
-        parts = (np.bincount(at, x, len(before)) for x in (counts, _discounted(counts, model.pair_factors), class_p[keys & np.uint32(0xFFFF)]))
-        return pa.record_batch([pa.array(before.astype(np.int64)), *map(pa.array, parts)], names=["code", "n", "kept", "p"])
-
-    sums = _scan(pair_table, "u4", histories, "code bigint, n double, kept double, p double").groupBy("code").agg(
-        F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum("p").alias("p")).toArrow()
-    code = np.asarray(sums["code"]).astype(np.int64)
-    n, kept, seen_p = np.ones(len(class_p)), np.zeros(len(class_p)), np.zeros(len(class_p))
-    n[code], kept[code], seen_p[code] = (np.asarray(sums[c]) for c in ("n", "kept", "p"))
-    unseen_p = 1 - seen_p
-    everything = unseen_p < 1e-9  # all codes were seen after this one, so nothing is left to back off to
-    model.seen_log = -np.log10(np.where(everything, np.maximum(kept, 1e-300), n))
-    model.backoff_log = np.log10(np.maximum((1 - kept / n) / np.where(everything, 1, unseen_p), 1e-300))
-    return model
+    least = max(1, -(-total // _FREQUENT))
+
+    def frequent(*pairs: np.ndarray) -> pa.RecordBatch:
+        words, n, backoff, _ = model.weights(*pairs)
+        often = n >= least
+        return pa.record_batch([pa.array(words[often].view(np.int64)), pa.array(n[often]),
+                                pa.array(backoff[often] + np.log10(model.word_p(n[often])))], names=["word", "n", "alone"])
+
+    found = _scan(table, frequent, "word bigint, n bigint, alone double").toArrow()
+    words = np.asarray(found["word"]).astype(np.int64).view(np.uint64)
+    order = np.argsort(words)
+    return replace(model, words=words[order], counts=np.asarray(found["n"]).astype(np.int64)[order],
+                   alone=np.asarray(found["alone"]).astype(float)[order])
 
 
 def score_katz(docs: DataFrame, model: KatzModel, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -208,28 +266,30 @@ def score_katz(docs: DataFrame, model: KatzModel, text: str = "text", key: str =
     ``base_score`` is that under add-one word counts, for comparison. ``n_known`` counts the
     tokens that training texts hold. Null and empty texts consist of an end; rows may repeat.
     """
-    blocks, base = model.blocks, np.log10(model.counts + 1)
-    about = T.ArrayType(T.StructType([T.StructField("key", docs.schema[key].dataType), T.StructField("n", T.LongType()),
-                                      T.StructField("known", T.LongType()), T.StructField("base", T.DoubleType())]))
+    blocks = model.blocks
+    own_fields = {"n": T.LongType(), "known": T.LongType(), "base": T.DoubleType(), "alone": T.DoubleType()}
+    about = T.ArrayType(T.StructType([T.StructField("key", docs.schema[key].dataType), *(T.StructField(c, t) for c, t in own_fields.items())]))
+    sent = ("pairs", "pair_docs", "words", "word_docs")
     asked = T.StructType([T.StructField("block", T.IntegerType()), T.StructField("slice", T.LongType()), T.StructField("docs", T.IntegerType()),
-                          *(T.StructField(c, T.BinaryType()) for c in ("pairs", "pair_docs", "words", "word_docs")), T.StructField("about", about)])
+                          *(T.StructField(c, T.BinaryType()) for c in sent), T.StructField("about", about)])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for rows, data, bounds in text_slices(batches, "text"):
             tokens, offsets = text_tokens(data, bounds)
             lengths = np.diff(offsets)
-            owner = np.repeat(np.arange(len(lengths), dtype=np.uint32), lengths)
-            pairs = model.pairs(tokens, offsets)
-            codes = (pairs & np.uint32(0xFFFF)).astype(np.int64)
-            rare = codes == 0
-            parts = [*zip(_by_block(pairs % np.uint32(blocks), blocks, pairs, owner),
+            owner = np.repeat(np.arange(len(lengths)), lengths)
+            before = _before(tokens)
+            at, often = _find(model.words, tokens)
+            at, rare = at[often], ~often
+            parts = [*zip(_by_block(_word_block(before, blocks), blocks, before * _ODD + tokens, owner),
                           _by_block(_word_block(tokens[rare], blocks), blocks, tokens[rare], owner[rare]))]
-            kind = pa.struct([("key", rows.column("key").type), ("n", pa.int64()), ("known", pa.int64()), ("base", pa.float64())])
+            kind = pa.struct([("key", rows.column("key").type), ("n", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("alone", pa.float64())])
             own = pa.StructArray.from_arrays(
-                [rows.column("key"), pa.array(lengths), pa.array(np.bincount(owner[model.counts[codes] > 0], minlength=len(lengths))),
-                 pa.array(np.bincount(owner, base[codes], len(lengths)))], fields=list(kind))
-            columns = [[p[i][j].tobytes() for p in parts] + [None] for i in (0, 1) for j in (0, 1)]
+                [rows.column("key"), pa.array(lengths), pa.array(np.bincount(owner[often], minlength=len(lengths))),
+                 *(pa.array(np.bincount(owner[often], x[at], len(lengths)).astype(float)) for x in (np.log10(model.counts + 1), model.alone))],
+                fields=list(kind))
+            columns = [[(_pack if j else np.ndarray.tobytes)(p[i][j]) for p in parts] + [None] for i in (0, 1) for j in (0, 1)]
             # One more row carries the documents' own data past the blocks.
             yield pa.record_batch(
                 [pa.array([*range(blocks), blocks + number % blocks], pa.int32()), pa.array([number] * (blocks + 1)),
@@ -237,52 +297,48 @@ def score_katz(docs: DataFrame, model: KatzModel, text: str = "text", key: str =
                  pa.ListArray.from_arrays(pa.array([0] * (blocks + 1) + [len(own)], pa.int32()), own)], names=asked.names)
             number += 1
 
-    def answer(rows: pa.Table, tables: pa.Table) -> pa.Table:
-        stored = {"u4": (np.zeros(0, "u4"), np.zeros(0, np.int64)), "u8": (np.zeros(0, "u8"), np.zeros(0, np.int64))}
-        for t in tables.to_pylist():
-            stored[t["kind"]] = np.frombuffer(t["keys"], t["kind"]), np.frombuffer(t["counts"], np.int64)
-
-        def counts_of(keys: np.ndarray, kind: str) -> np.ndarray:
-            known, counts = stored[kind]
-            if not len(known):
-                return np.zeros(len(keys), np.int64)
-            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            return np.where(known[at] == keys, counts[at], 0)
-
+    def answer(rows: pa.Table, table: pa.Table) -> pa.Table:
+        known_pairs = known_words = np.zeros(0, np.uint64)
+        more = alone = n = np.zeros(0)
+        for row in zip(*(table[c] for c in _PAIRS)):  # one at most
+            pairs = _stored(row)
+            known_words, n, backoff, more = model.weights(*pairs)
+            alone = backoff + np.log10(model.word_p(n))
+            known_pairs = pairs[0] * _ODD + pairs[1]
+            del pairs
+            order = np.argsort(known_pairs)
+            known_pairs, more = known_pairs[order], more[order]
         out = []
         for i in range(len(rows)):
-            row = {c: rows[c][i] for c in ("docs", "pairs", "pair_docs", "words", "word_docs")}
+            row = {c: rows[c][i] for c in ("docs", *sent)}
             if not row["pairs"].is_valid:
                 out.append((None, None, None))
                 continue
-            n = row["docs"].as_py()
-            pairs, pair_docs, words, word_docs = (np.frombuffer(row[c].as_buffer(), k) for c, k in (
-                ("pairs", "u4"), ("pair_docs", "u4"), ("words", "u8"), ("word_docs", "u4")))
-            before, code = pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)
-            seen = counts_of(pairs, "u4")
-            logs = np.where(seen > 0, np.log10(np.maximum(_discounted(seen, model.pair_factors), 1e-300)) + model.seen_log[before],
-                            model.backoff_log[before] + np.log10(model.class_p[code]))
-            counts = counts_of(words, "u8")
-            own = np.log10(model.word_p(counts) / model.class_p[0])
-            out.append(((np.bincount(pair_docs, logs, n) + np.bincount(word_docs, own, n)).tobytes(),
-                        np.bincount(word_docs, np.log10(counts + 1), n).tobytes(),
-                        np.bincount(word_docs, counts > 0, n).astype(np.uint32).tobytes()))
+            docs = row["docs"].as_py()
+            pairs, words = (np.frombuffer(row[c].as_buffer(), np.uint64) for c in ("pairs", "words"))
+            pair_docs, word_docs = (_unpack(row[c]).astype(np.int64) for c in ("pair_docs", "word_docs"))
+            at, seen = _find(known_pairs, pairs)
+            score = np.bincount(pair_docs[seen], more[at[seen]], docs)
+            at, seen = _find(known_words, words)
+            score = score + np.bincount(word_docs[seen], alone[at[seen]], docs) + np.bincount(word_docs[~seen], minlength=docs) * np.log10(model.unknown_p)
+            out.append((score.tobytes(), np.bincount(word_docs[seen], np.log10(n[at[seen]] + 1), docs).astype(float).tobytes(),
+                        np.bincount(word_docs[seen], minlength=docs).astype(np.uint32).tobytes()))
         return pa.table([rows["slice"], *(pa.array([o[i] for o in out], pa.binary()) for i in range(3)), rows["about"]], names=part.names)
 
     part = T.StructType([asked["slice"], *(T.StructField(c, T.BinaryType()) for c in ("score", "base", "known")), asked["about"]])
 
     def add(group: pa.Table) -> pa.Table:
-        key_column, n, known, base_sum = pa.concat_arrays([a.values for a in group["about"] if a.is_valid and len(a)]).flatten()
+        key_column, n, known, base_sum, alone = pa.concat_arrays([a.values for a in group["about"] if a.is_valid and len(a)]).flatten()
         # Sorted, so that the sums do not depend on the order in which blocks arrive.
         score, more, also = (sum(np.frombuffer(x, k) for x in sorted(x for x in group[c].to_pylist() if x is not None))
                              for c, k in (("score", "f8"), ("base", "f8"), ("known", "u4")))
         base_score = np.asarray(base_sum) + more - np.asarray(n) * np.log10(model.trained + model.distinct + 1)
-        return pa.table([key_column, n, pa.array(np.asarray(known) + also.astype(np.int64)), pa.array(base_score), pa.array(score)], names=result.names)
+        return pa.table([key_column, n, pa.array(np.asarray(known) + also.astype(np.int64)), pa.array(base_score), pa.array(np.asarray(alone) + score)],
+                        names=result.names)
 
     result = T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
                            T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())])
-    spark = docs.sparkSession
-    tables = [spark.read.schema(_TABLE).parquet(f"{model.path}/{n}").withColumn("kind", F.lit(k)) for n, k in (("words", "u8"), ("pairs", "u4"))]
+    table = docs.sparkSession.read.schema(_TABLE).parquet(f"{model.path}/pairs")
     return (docs.select(docs[key].alias("key"), docs[text].alias("text")).mapInArrow(ask, asked).groupBy("block")
-            .cogroup(tables[0].unionAll(tables[1]).groupBy("block")).applyInArrow(answer, part)
+            .cogroup(table.groupBy("block")).applyInArrow(answer, part)
             .groupBy("slice").applyInArrow(add, result))

@@ -1,9 +1,11 @@
 """Corpus operators on small made-up rows, against plain versions and round trips."""
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -137,21 +139,60 @@ def test_edited_benchmark_passages_are_found(spark):
     assert decontaminate.find_passages(df, benchmark.limit(0)).count() == 0
 
 
+def _plain_katz(model, texts):
+    """A function for the probability of a word after another, and the set of known words, from plain counts."""
+    pairs = Counter(p for t in texts for p in _pairs_of(t))
+    words, after = Counter(), defaultdict(dict)
+    for (before, word), n in pairs.items():
+        words[word] += n
+        after[before][word] = n
+    kept = lambda n, factors: n * (factors[n] if n < len(factors) else 1)
+    alone = lambda w: kept(words[w], model.word_factors) / model.total if w in words else model.unknown_p
+    weights = {}
+    for before, seen in after.items():
+        n, rest = sum(seen.values()), sum(c - kept(c, model.pair_factors) for c in seen.values())
+        n, rest = (n, rest) if rest else (n + 1, 1)
+        weights[before] = n, rest / n / (1 - sum(map(alone, seen)))
+
+    def p(before, word):
+        n, weight = weights.get(before, (1, 1))
+        seen = after[before].get(word) if before in after else None
+        return kept(seen, model.pair_factors) / n if seen else weight * alone(word)
+
+    return p, set(words)
+
+
+def _pairs_of(text):
+    words = [*re.findall(r"[^ \t\n\r\v\f]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None]
+    return zip([None, *words], words)
+
+
 def test_katz_probabilities_sum_to_one(spark, docs, scratch):
     model = language_model.fit_katz(docs, f"{scratch}/model")
     rows = language_model.score_katz(docs, model).collect()
     assert len(rows) == docs.count() and all(r.score < 0 and r.n_known == r.n_tokens for r in rows)
-    assert abs(model.class_p.sum() - 1) < 1e-9
-    known = sum(model.word_p(np.frombuffer(r["counts"], np.int64)).sum() for r in spark.read.parquet(f"{model.path}/words").collect())
-    assert abs(known + model.unknown_p - 1) < 1e-9
-    after = 10 ** model.backoff_log[:, None] * model.class_p[None, :]
-    for r in spark.read.parquet(f"{model.path}/pairs").collect():
-        pairs, counts = np.frombuffer(r["keys"], np.uint32), np.frombuffer(r["counts"], np.int64)
-        before, code = pairs >> 16, pairs & 0xFFFF
-        after[before, code] = language_model._discounted(counts, model.pair_factors) * 10 ** model.seen_log[before]
-    assert np.allclose(after.sum(axis=1), 1)
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    p, known = _plain_katz(model, [r.text for r in docs.collect()])
+    assert model.distinct == len(known)
+    for before in [*known, "neverseen"]:
+        assert abs(sum(p(before, w) for w in [*known, "neverseen"]) - 1) < 1e-9
+    for r in rows:
+        assert abs(r.score - sum(math.log10(p(*pair)) for pair in _pairs_of(texts[r.doc_id]))) < 1e-6
     unseen = spark.createDataFrame([(0, "neverseen neverseen")], "doc_id long, text string")
-    assert language_model.score_katz(unseen, model).first().n_known == 1
+    row = language_model.score_katz(unseen, model).first()
+    assert row.n_known == 1 and abs(row.score - sum(math.log10(p(*pair)) for pair in _pairs_of("neverseen neverseen"))) < 1e-6
+
+
+def test_katz_keeps_pairs_of_rare_words(spark, scratch):
+    texts = ["the river " * 70_000, "amber falcon", "copper lantern", *_texts(20)]
+    model = language_model.fit_katz(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), f"{scratch}/model")
+    asked = ["amber falcon", "amber lantern", "copper falcon", "copper lantern", "the falcon", "river neverseen"]
+    score = {r.doc_id: r.score for r in language_model.score_katz(
+        spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model).collect()}
+    p, _ = _plain_katz(model, texts)
+    for i, text in enumerate(asked):
+        assert abs(score[i] - sum(math.log10(p(*pair)) for pair in _pairs_of(text))) < 1e-6
+    assert score[0] > score[1] + 1 and score[3] > score[2] + 1
 
 
 def test_toxic_sentences_are_located(spark):
