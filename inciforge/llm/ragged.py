@@ -99,19 +99,22 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return mix(np.add.reduceat(value, starts)), np.searchsorted(starts, bounds)
 
 
-def chunks(data: np.ndarray, bounds: np.ndarray, at_stops: bool = False) -> tuple[pa.Array, np.ndarray]:
+def chunks(data: np.ndarray, bounds: np.ndarray, at_stops: bool = False, joined: bytes = b"") -> tuple[pa.Array, np.ndarray]:
     """Cut texts where ASCII white space follows a non-space character.
 
     Every byte belongs to one chunk, so white space leads the chunk of the word behind it.
     With ``at_stops``, also between a letter and the punctuation after it. Such places are
     token boundaries for the usual split patterns, so chunks can be encoded one by one. A
-    cut is left out behind characters that may be non-ASCII white space.
+    cut is left out behind characters that may be non-ASCII white space, and before the
+    white space in ``joined``, which a vocabulary has in one token with what precedes it.
     Returns the chunks and the offsets of the texts in them.
     """
     cut = np.zeros(len(data) + 1, bool)
     if len(data) > 1:
         white = _WHITE[data]
         cut[1:-1] = white[1:] & ~white[:-1]
+        for c in joined:
+            cut[1:-1] &= data[1:] != c
         if at_stops:
             cut[1:-1] |= _LETTER[data[:-1]] & _STOP[data[1:]]
         odd = np.flatnonzero(cut[1:-1] & (data[:-1] >= 0x80)) + 1

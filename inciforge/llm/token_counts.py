@@ -65,6 +65,9 @@ class PieceMerges:
             for part in (a, b):
                 if own[part] >= r and len(ranked) and self.tokens[part] == 1:
                     self.single[own[part]] = True
+        white = {_SPACE: 32} | {chr(c): c for c in b"\t\n\v\f\r "}
+        #: White space that some piece has behind another character, so that texts can't be cut before it.
+        self.joined = bytes({white[b] for p in ranked for a, b in zip(p, p[1:]) if b in white and a not in white})
         self.longest_space = max((len(p) for p in ranked if set(p) == {_SPACE}), default=1)
 
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,13 +154,13 @@ class PieceMerges:
 
 
 @functools.cache
-def _counts(path: str) -> WordValues:
+def _counts(path: str) -> tuple[WordValues, bytes]:
     merges = PieceMerges(path)
 
     def compute(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return merges.count(words), np.ones(len(words), np.int64)
 
-    return WordValues(compute)
+    return WordValues(compute), merges.joined
 
 
 def _with_leading_space(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,8 +179,8 @@ def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", key: str
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_slices(batches, "text"):
-            array, text_bounds = chunks(*_with_leading_space(data, bounds))
-            store = _counts(vocabulary)
+            store, joined = _counts(vocabulary)
+            array, text_bounds = chunks(*_with_leading_space(data, bounds), joined=joined)
             codes = store.codes(array)  # may grow the store, so it comes before the values
             tokens = sums(store.values[codes], text_bounds)
             yield pa.record_batch([rows.column("key"), pa.array(np.diff(bounds)), pa.array(tokens), pa.array(tokens > limit)],

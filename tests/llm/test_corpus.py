@@ -14,7 +14,8 @@ from inciforge.llm import decontaminate, language_model, licenses, packing, pers
 from inciforge.llm.tokens import vocabulary_path
 
 WORDS = "the of river stone light under green house walks slowly seven birds over old bridge at noon and then rain".split()
-ODD = [None, "", "  \n ", "one", "a   b\t\n c", "漢字 é 🙂 ,.!", "x" * 5000, " " * 300]
+ODD = [None, "", "  \n ", "one", "a   b\t\n c", "漢字 é 🙂 ,.!", "x" * 5000, " " * 300,
+       "end.\r\nnext", "if (a) {\r\n\tb(c);\r\n}\r\n\r\n one,\r two \r\n", "a.\n\nb;\n c\r\r\n"]
 
 
 def _texts(n, seed=1, low=5, high=400):
