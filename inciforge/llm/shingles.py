@@ -1,8 +1,7 @@
-"""Near-duplicate documents: an exact Jaccard join on word shingles as a sparse matrix product.
+"""Near-duplicate documents: an exact Jaccard join on the rarest word shingles.
 
-Documents are rows and shingles are columns of an incidence matrix M; M times its
-transpose holds the overlap of every two documents. Documents with equal shingle sets are
-one row. The product is worked out in blocks of columns, and only where it can matter:
+Documents are rows and shingles are columns of an incidence matrix. Documents with equal
+shingle sets are one row. Whole sets are intersected only for pairs that can be similar:
 
 1. Half of the columns, chosen by hash, are dealt to blocks. A block marks the columns that
    several documents share. A document links with others only if it shares all but a
