@@ -9,6 +9,7 @@ from ..session import fresh_output_dir
 from .decontaminate import find_passages
 from .language_model import fit_katz, score_katz
 from .licenses import find_licenses
+from .mixing import mix_sources
 from .packing import pack_documents
 from .personal_data import KINDS, find_personal_data, fit_span_judge, spans_text
 from .shingles import near_duplicates
@@ -90,3 +91,8 @@ def language_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_katz(docs, model).select(
         "doc_id", (_fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.trained).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def source_mix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that a mix of all sources, weighed 5, 2 and 1 in turn, takes from each document."""
+    return mix_sources(_table(spark, base_dir, "documents"))
