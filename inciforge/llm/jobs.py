@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_output_dir
+from .alignment import align_tokens
 from .decontaminate import find_passages
 from .language_model import fit_katz, score_katz
 from .licenses import find_licenses
@@ -96,3 +97,9 @@ def language_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighed 5, 2 and 1 in turn, takes from each document."""
     return mix_sources(_table(spark, base_dir, "documents"))
+
+
+def token_alignment_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary fit together in all documents."""
+    return align_tokens(_table(spark, base_dir, "documents"), vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model"),
+                        fresh_output_dir(spark, "token_alignment"))
