@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_output_dir
 from .alignment import align_tokens
+from .collocations import collocations
 from .decontaminate import find_passages
 from .language_model import fit_katz, score_katz
 from .licenses import find_licenses
@@ -103,3 +104,8 @@ def token_alignment_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the tokens of a byte-level and of a piece vocabulary fit together in all documents."""
     return align_tokens(_table(spark, base_dir, "documents"), vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model"),
                         fresh_output_dir(spark, "token_alignment"))
+
+
+def collocations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words go together most."""
+    return collocations(_table(spark, base_dir, "documents"))
