@@ -12,21 +12,14 @@
   exact ratio is computed in an Arrow-batched pandas UDF for the survivors only.
   Names over ``LONG_NAME`` characters, where segment probes would grow with the cube
   of the length, use an exact q-gram prefix filter instead.
-* Greedy survivors: the sequential "less complete row loses" rule only interacts
-  within a connected component of the match graph. Of the rows with one name, only
-  those more complete than all earlier ones matter, so an aggregate first leaves at
-  most one row per name and completeness value. A component holding a single name is a
-  clique of equal names whose survivor is its first most complete row, computed by
-  aggregation; components with several names are co-located, sorted by (component, ord)
-  and run the exact rule in one ``mapInPandas`` call per partition over (ord, name,
-  completeness, matching names) only.
+* Greedy survivors: of the rows with one name, only those more complete than all
+  earlier ones matter for the "less complete row loses" rule, so an aggregate first
+  leaves at most one row per name and completeness value. The rule itself runs in
+  rounds of joins over matching rows; each settles the rows that wait for no other.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -119,8 +112,18 @@ LONG_NAME = 200
 QGRAM = 3
 
 
+# Bits of ``sides``: the tables that a name is in. Two names pair up across the tables.
+LEFT, RIGHT = 1, 2
+
+
+def _across(a: str, b: str) -> Column:
+    """Whether one name is in the left table and the other in the right one."""
+    return (((F.col(a).bitwiseAND(LEFT) > 0) & (F.col(b).bitwiseAND(RIGHT) > 0))
+            | ((F.col(a).bitwiseAND(RIGHT) > 0) & (F.col(b).bitwiseAND(LEFT) > 0)))
+
+
 def _segment_candidates(names: DataFrame, threshold: float) -> DataFrame:
-    """Unordered candidate pairs (x < y) among ``names`` (name, len) by the segment filter."""
+    """Unordered candidate pairs (x < y) among ``names`` (name, len, sides) by the segment filter."""
     spark = names.sparkSession
     # Distinct name lengths: bounded by the longest name, not by the number of rows.
     lengths = [r[0] for r in names.select("len").distinct().collect()]
@@ -132,7 +135,7 @@ def _segment_candidates(names: DataFrame, threshold: float) -> DataFrame:
     index = (names.join(F.broadcast(layout), names["len"] == layout["plen"])
              .select(F.col("plen"), "seg_no",
                      F.substring("name", F.col("start") + 1, F.col("size")).alias("seg"),
-                     F.col("name").alias("long_name")))
+                     F.col("name").alias("long_name"), F.col("sides").alias("long_sides")))
     # Probe side: substrings of a shorter-or-equal name at every shift a match allows.
     # Partner lengths L satisfy len <= L <= len * (2 - t) / t. With d = L - len and the
     # pair's bound b = (1 - t) * (L + len), an intact segment starting at p in the
@@ -151,14 +154,14 @@ def _segment_candidates(names: DataFrame, threshold: float) -> DataFrame:
               .withColumn("pos", F.col("start") + F.col("shift"))
               .where((F.col("pos") >= 0) & (F.col("pos") + F.col("size") <= F.col("len")))
               .select("plen", "seg_no", F.substring("name", F.col("pos") + 1, F.col("size")).alias("seg"),
-                      F.col("name").alias("short_name")))
+                      F.col("name").alias("short_name"), F.col("sides").alias("short_sides")))
     return (index.join(probes, ["plen", "seg_no", "seg"])
-            .where(F.col("long_name") != F.col("short_name"))
+            .where((F.col("long_name") != F.col("short_name")) & _across("long_sides", "short_sides"))
             .select(F.least("long_name", "short_name").alias("x"), F.greatest("long_name", "short_name").alias("y")))
 
 
 def _qgram_candidates(names: DataFrame, threshold: float, q: int = QGRAM) -> DataFrame:
-    """Unordered candidate pairs (x < y) among ``names`` (name, len) by q-gram prefix filtering.
+    """Unordered candidate pairs (x < y) among ``names`` (name, len, sides) by q-gram prefix filtering.
 
     An insert or delete destroys at most q of a name's q-grams, so a pair within distance
     D shares at least max(n_a, n_b) - q + 1 - q * D q-grams (counted with repeats). With
@@ -169,7 +172,7 @@ def _qgram_candidates(names: DataFrame, threshold: float, q: int = QGRAM) -> Dat
     max_ratio = (2.0 - threshold) / threshold
     d_max = _max_distance(F.col("len") + F.floor(F.col("len") * F.lit(max_ratio) + F.lit(_EPS)), threshold)
     grams = (names.where(F.col("len") >= q)
-             .select("name", "len", F.posexplode(F.expr(f"transform(sequence(1, len - {q - 1}), i -> substring(name, i, {q}))"))
+             .select("name", "len", "sides", F.posexplode(F.expr(f"transform(sequence(1, len - {q - 1}), i -> substring(name, i, {q}))"))
                      .alias("pos", "g")))
     occ = F.row_number().over(Window.partitionBy("name", "g").orderBy("pos"))
     # q-grams have a fixed length, so "gram#occurrence" is unambiguous.
@@ -177,11 +180,30 @@ def _qgram_candidates(names: DataFrame, threshold: float, q: int = QGRAM) -> Dat
     freq = tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("freq"))
     ranked = tokens.join(freq, "tok").withColumn(
         "_r", F.row_number().over(Window.partitionBy("name").orderBy("freq", "tok")))
-    prefix = ranked.where(F.col("_r") <= F.lit(q) * d_max + 1).select("name", "len", "tok").checkpoint(eager=True)
-    a = prefix.select(F.col("name").alias("x"), F.col("len").alias("lx"), "tok")
-    b = prefix.select(F.col("name").alias("y"), F.col("len").alias("ly"), "tok")
+    prefix = ranked.where(F.col("_r") <= F.lit(q) * d_max + 1).select("name", "len", "sides", "tok").checkpoint(eager=True)
+    a = prefix.select(F.col("name").alias("x"), F.col("len").alias("lx"), F.col("sides").alias("sx"), "tok")
+    b = prefix.select(F.col("name").alias("y"), F.col("len").alias("ly"), F.col("sides").alias("sy"), "tok")
     ok_len = (F.col("ly") * F.lit(max_ratio) + F.lit(_EPS) >= F.col("lx")) & (F.col("lx") * F.lit(max_ratio) + F.lit(_EPS) >= F.col("ly"))
-    return a.join(b, "tok").where((F.col("x") < F.col("y")) & ok_len).select("x", "y")
+    return a.join(b, "tok").where((F.col("x") < F.col("y")) & ok_len & _across("sx", "sy")).select("x", "y")
+
+
+def _close_pairs(names: DataFrame, threshold: float, long_name: int) -> DataFrame:
+    """Pairs (x, y) of ``names`` (name, sides) within the distance that ``threshold`` allows, and their ratios."""
+    names = names.where(F.col("name").isNotNull()).select("name", F.length("name").alias("len"), "sides").checkpoint(eager=True)
+    # The edits of two names of n characters destroy up to 2 * q * (1 - threshold) * n q-grams,
+    # which has to leave some; where not even single characters do, segments serve all names.
+    q = next((q for q in range(QGRAM, 0, -1) if 2 * q * (1 - threshold) <= 0.95), 0)
+    cand = _segment_candidates(names.where(F.col("len") <= long_name) if q else names, threshold)
+    if q:
+        min_partner = int(long_name * threshold / (2.0 - threshold))
+        longish = names.where(F.col("len") >= min_partner)
+        cand = cand.unionByName(_qgram_candidates(longish, threshold, q)
+                                .where((F.length("x") > long_name) | (F.length("y") > long_name)))
+    # Repeats go first. Without the checkpoint, the optimiser would move the distance test
+    # below their removal and into the join, where it runs for every repeat.
+    cand = cand.distinct().checkpoint(eager=True)
+    near = F.levenshtein("x", "y") <= _max_distance(F.length("x") + F.length("y"), threshold)
+    return cand.where(near).select("x", "y", _ratio_udf()("x", "y").alias("r"))
 
 
 def similar_name_pairs(names: DataFrame, threshold: float = DEFAULT_THRESHOLD,
@@ -193,22 +215,8 @@ def similar_name_pairs(names: DataFrame, threshold: float = DEFAULT_THRESHOLD,
     to ``long_name`` characters use the segment filter; pairs involving a longer name
     use the q-gram filter over every name long enough to be its partner.
     """
-    names = names.where(F.col("name").isNotNull()).select("name", F.length("name").alias("len")).checkpoint(eager=True)
-    # The edits of two names of n characters destroy up to 2 * q * (1 - threshold) * n q-grams,
-    # which has to leave some; where not even single characters do, segments serve all names.
-    q = next((q for q in range(QGRAM, 0, -1) if 2 * q * (1 - threshold) <= 0.95), 0)
-    short = _segment_candidates(names.where(F.col("len") <= long_name) if q else names, threshold)
-    cand = short
-    if q:
-        min_partner = int(long_name * threshold / (2.0 - threshold))
-        longish = names.where(F.col("len") >= min_partner)
-        cand = cand.unionByName(_qgram_candidates(longish, threshold, q)
-                                .where((F.length("x") > long_name) | (F.length("y") > long_name)))
-    # The cheap distance test comes first; what passes is materialised once for verification.
-    total = F.length("x") + F.length("y")
-    cand = cand.where(F.levenshtein("x", "y") <= _max_distance(total, threshold)).distinct().checkpoint(eager=True)
+    scored = _close_pairs(names.select("name", F.lit(LEFT | RIGHT).alias("sides")), threshold, long_name)
     # Both directions in one Python pass; one explode emits the two ordered pairs.
-    scored = cand.select("x", "y", _ratio_udf()("x", "y").alias("r"))
     both = F.array(
         F.struct(F.col("x").alias("name_a"), F.col("y").alias("name_b"), F.col("r.rxy").alias("ratio")),
         F.struct(F.col("y").alias("name_a"), F.col("x").alias("name_b"), F.col("r.ryx").alias("ratio")))
@@ -216,6 +224,26 @@ def similar_name_pairs(names: DataFrame, threshold: float = DEFAULT_THRESHOLD,
             .where(F.col("ratio") >= threshold))
 
 
+def similar_names_between(left: DataFrame, right: DataFrame, threshold: float = DEFAULT_THRESHOLD,
+                          long_name: int = LONG_NAME) -> DataFrame:
+    """Pairs (name_a, name_b, ratio) of a name of ``left`` and one of ``right`` with ratio(a, b) >= threshold.
+
+    Both tables have a column ``name``; repeats and nulls are ignored. As exact as
+    :func:`similar_name_pairs`. Names in both tables also pair with themselves, at 1.0.
+    Names are compared only across the tables, so a large ``left`` costs little by itself.
+    """
+    names = (left.select("name", F.lit(LEFT).alias("side")).unionAll(right.select("name", F.lit(RIGHT).alias("side")))
+             .groupBy("name").agg(F.bit_or("side").alias("sides")).checkpoint(eager=True))
+    of_left, of_right = (names.where(F.col("sides").bitwiseAND(side) > 0).select(F.col("name").alias(c)) for side, c in ((LEFT, "name_a"), (RIGHT, "name_b")))
+    scored = _close_pairs(names, threshold, long_name)
+    found = (scored.select(F.explode(F.array(
+        F.struct(F.col("x").alias("name_a"), F.col("y").alias("name_b"), F.col("r.rxy").alias("ratio")),
+        F.struct(F.col("y").alias("name_a"), F.col("x").alias("name_b"), F.col("r.ryx").alias("ratio")))).alias("p")).select("p.*")
+        .where(F.col("ratio") >= threshold).join(of_left, "name_a", "left_semi").join(of_right, "name_b", "left_semi"))
+    same = names.where((F.col("sides") == LEFT | RIGHT) & F.col("name").isNotNull())
+    return found.select("name_a", "name_b", "ratio").unionAll(same.select("name", "name", F.lit(1.0)))
+
+
 def keyless_rows(harmonized: DataFrame) -> DataFrame:
     """Rows without a canonical CAS, with their lower-cased canonical name and completeness."""
     return (harmonized.where(_keyless(F.col("canonical_cas")))
@@ -260,77 +288,6 @@ def name_clusters(harmonized: DataFrame, threshold: float = DEFAULT_THRESHOLD,
 # ------------------------------------------------------------------ greedy rule
 
 
-def greedy_survivors(rows: pd.DataFrame, pairs: pd.DataFrame) -> list[int]:
-    """Exact sequential rule on one component; returns the ords of undropped rows.
-
-    Rows are visited in ord order, skipping rows already dropped. A visited row drops
-    every later undropped match that is not more complete than itself, and is dropped
-    itself if a later undropped match is more complete; it finishes its scan either
-    way. Rows i < j match when their names are equal or (name_i, name_j) is a pair.
-    Per name, later rows sit in heaps keyed by completeness, so each row is dropped or
-    passed once: O(n log n + edges) instead of comparing all pairs.
-    """
-    rows = rows.sort_values("ord", kind="mergesort")
-    out = defaultdict(set)
-    for a, b in zip(pairs["name_a"], pairs["name_b"]):
-        out[a].add(b)
-    low = defaultdict(list)     # per name: (score, ord) min-heap of later rows
-    alive = defaultdict(int)    # per name: number of later undropped rows
-    state = {}                  # ord -> 0 waiting, 1 dropped, 2 passed
-    for o, n, s in zip(rows["ord"], rows["_lname"], rows["_score"]):
-        heapq.heappush(low[n], (s, o))
-        alive[n] += 1
-        state[o] = 0
-    survivors = []
-    for o, n, s in zip(rows["ord"], rows["_lname"], rows["_score"]):
-        was_dropped = state[o] == 1
-        if not was_dropped:
-            alive[n] -= 1
-        state[o] = 2 if not was_dropped else 1
-        if was_dropped:
-            continue
-        dropped = False
-        for m in {n} | out.get(n, set()):
-            heap = low[m]
-            while heap and (heap[0][0] <= s or state[heap[0][1]] != 0):
-                _, j = heapq.heappop(heap)
-                if state[j] == 0:
-                    state[j] = 1
-                    alive[m] -= 1
-            if alive[m] > 0:
-                dropped = True
-        if not dropped:
-            survivors.append(o)
-    return survivors
-
-
-def _survivors_by_component(batches):
-    """Greedy survivors of every component in a partition sorted by (comp, ord).
-
-    A component may span Arrow batches, so the rows of the last component of a batch
-    are held back until the next batch shows that it is complete.
-    """
-    held = None
-    for batch in batches:
-        data = batch if held is None else pd.concat([held, batch], ignore_index=True)
-        if data.empty:
-            continue
-        last = data["comp"].iloc[-1]
-        done, held = data[data["comp"] != last], data[data["comp"] == last]
-        yield _survivors_of(done)
-    if held is not None and not held.empty:
-        yield _survivors_of(held)
-
-
-def _survivors_of(data: pd.DataFrame) -> pd.DataFrame:
-    out = []
-    for _, g in data.groupby("comp", sort=False):
-        pairs = pd.DataFrame([(a, b) for a, outs in zip(g["_lname"], g["_outs"]) if outs is not None
-                              for b in outs], columns=["name_a", "name_b"]).drop_duplicates()
-        out.extend(greedy_survivors(g, pairs))
-    return pd.DataFrame({"ord": pd.Series(out, dtype="int64")})
-
-
 def leading_rows(rows: DataFrame) -> DataFrame:
     """Of each name's rows (ord, _lname, _score), those more complete than all earlier ones.
 
@@ -343,26 +300,53 @@ def leading_rows(rows: DataFrame) -> DataFrame:
             .where(F.col("_best").isNull() | (F.col("_score") > F.col("_best"))).select("ord", "_lname", "_score"))
 
 
+def _passed_over(stronger: DataFrame) -> DataFrame:
+    """The rows ``j`` that an earlier, visited row removes, given the pairs (i, j) in which i would.
+
+    A row is visited unless a visited one removes it. Each round settles the rows that no
+    open row can remove any more: they are visited, and what they remove is settled, too.
+    Rounds are checkpointed; their number is that of the longest chain of rows that wait
+    for each other.
+    """
+    removed, open_pairs = None, stronger.select("i", "j").checkpoint(eager=True)
+    while not open_pairs.isEmpty():
+        waiting = open_pairs.select(F.col("j").alias("i")).distinct()
+        out = open_pairs.join(waiting, "i", "left_anti").select("j").distinct().checkpoint(eager=True)
+        removed = out if removed is None else removed.unionAll(out)
+        open_pairs = (open_pairs.join(out, "j", "left_anti").join(out.select(F.col("j").alias("i")), "i", "left_anti")
+                      .checkpoint(eager=True))
+    return stronger.select("j").limit(0) if removed is None else removed
+
+
+def greedy_survivors(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``ord`` of the rows that the greedy rule keeps, of ``rows`` (ord, _lname, _score) by :func:`leading_rows`.
+
+    Rows are visited by ord, removed ones skipped. A visited row removes every later match
+    that is not more complete, and is removed itself if a later match still there is more
+    complete; it finishes its scan either way. Rows match when their names are equal or
+    (earlier name, later name) is a pair. So what is visited depends on earlier rows only,
+    and with it, whether a more complete match was still there when a row was visited.
+    """
+    first, second = (rows.select(F.col("ord").alias(o), F.col("_lname").alias(n), F.col("_score").alias(s))
+                     for o, n, s in (("i", "name_a", "s_i"), ("j", "name_b", "s_j")))
+    same = rows.select(F.col("_lname").alias("name_a"), F.col("_lname").alias("name_b")).distinct()
+    matches = (pairs.select("name_a", "name_b").unionAll(same).join(first, "name_a").join(second, "name_b")
+               .where("i < j").select("i", "j", (F.col("s_i") >= F.col("s_j")).alias("wins")).checkpoint(eager=True))
+    stronger, weaker = matches.where("wins").select("i", "j"), matches.where("not wins").select("i", "j")
+    removed = _passed_over(stronger)
+    skipped = removed.select(F.col("j").alias("i"))
+    when = stronger.join(skipped, "i", "left_anti").groupBy("j").agg(F.min("i").alias("removed_by"))
+    beaten = (weaker.join(skipped, "i", "left_anti").join(when, "j", "left")
+              .where(F.col("removed_by").isNull() | (F.col("removed_by") > F.col("i"))).select(F.col("i").alias("ord")))
+    return rows.select("ord").join(removed.select(F.col("j").alias("ord")).unionAll(beaten), "ord", "left_anti")
+
+
 def dedup_fuzzy(harmonized: DataFrame, threshold: float = DEFAULT_THRESHOLD,
                 pairs: DataFrame | None = None) -> DataFrame:
     """Keyless rows that survive the greedy near-duplicate rule, unchanged."""
     rows = keyless_rows(harmonized)
-    pairs = fuzzy_pairs(harmonized, threshold) if pairs is None else pairs
-    slim = leading_rows(rows).checkpoint(eager=True)
-    comps = _name_components(slim, pairs).checkpoint(eager=True)
-    tagged = slim.join(comps, "_lname")
-    # Components made of one name: a clique, whose survivor is its first most complete row.
-    single = (tagged.where(F.col("n_names") == 1).groupBy("comp")
-              .agg(F.min_by("ord", F.struct(-F.col("_score"), F.col("ord"))).alias("ord")))
-    # Other components: each row carries the names its name matches when it comes first
-    # (bounded by the name's degree); components are co-located and sorted, and one
-    # Python call per partition runs the exact rule component after component.
-    outs = pairs.groupBy(F.col("name_a").alias("_lname")).agg(F.collect_set("name_b").alias("_outs"))
-    multi = (tagged.where(F.col("n_names") > 1).join(outs, "_lname", "left")
-             .select("comp", "ord", "_lname", "_score", "_outs")
-             .repartition("comp").sortWithinPartitions("comp", "ord")
-             .mapInPandas(_survivors_by_component, schema="ord long"))
-    keep = single.select("ord").unionByName(multi)
+    pairs = (fuzzy_pairs(harmonized, threshold) if pairs is None else pairs).checkpoint(eager=True)
+    keep = greedy_survivors(leading_rows(rows).checkpoint(eager=True), pairs)
     return rows.join(keep, "ord", "left_semi").drop("_lname", "_score")
 
 

@@ -3,9 +3,6 @@
 import random
 from difflib import SequenceMatcher
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
-import pandas as pd
 from pyspark.sql import functions as F
 
 from inciforge.operators import dedup
@@ -83,15 +80,32 @@ def naive_greedy(rows_, pairs):
     return sorted(o for o, _, _ in rows_ if o not in dropped)
 
 
-@settings(max_examples=80, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from("abcde"), st.integers(0, 3)), min_size=1, max_size=25),
-       st.sets(st.tuples(st.sampled_from("abcde"), st.sampled_from("abcde"))))
-def test_greedy_survivors_equal_naive_rule(data, pairs):
-    pairs = {(a, b) for a, b in pairs if a != b}
-    rows_ = [(i + 1, n, s) for i, (n, s) in enumerate(data)]
-    pdf = pd.DataFrame(rows_, columns=["ord", "_lname", "_score"])
-    ppdf = pd.DataFrame(sorted(pairs), columns=["name_a", "name_b"])
-    assert sorted(dedup.greedy_survivors(pdf, ppdf)) == naive_greedy(rows_, pairs)
+def _greedy(spark, data, pairs):
+    """Survivors of (ord, name, completeness) rows by the rounds of joins."""
+    lead = dedup.leading_rows(spark.createDataFrame(data, "ord long, _lname string, _score int"))
+    return sorted(r.ord for r in dedup.greedy_survivors(
+        lead, spark.createDataFrame(sorted(pairs), "name_a string, name_b string")).collect())
+
+
+def test_greedy_rounds_equal_the_sequential_rule_on_random_graphs(spark):
+    # Many small graphs side by side: names of different ones never match.
+    rng, data, pairs = random.Random(9), [], set()
+    for g in range(400):
+        names = [f"{g}{c}" for c in "abcdefg"[:rng.randint(2, 7)]]
+        pairs |= {(a, b) for a in names for b in names if a != b and rng.random() < rng.choice([0.1, 0.4, 0.8])}
+        data += [(rng.random(), rng.choice(names), rng.randint(0, 3)) for _ in range(rng.randint(1, 25))]
+    data = [(i, n, s) for i, (_, n, s) in enumerate(sorted(data), 1)]
+    expected = []
+    for g in range(400):
+        own = [r for r in data if r[1][:-1] == str(g)]
+        expected += naive_greedy(own, [p for p in pairs if p[0][:-1] == str(g)])
+    assert _greedy(spark, data, pairs) == sorted(expected)
+
+
+def test_greedy_rounds_settle_a_long_chain(spark):
+    data = [(i, f"n{i:02d}", 1) for i in range(14)]
+    pairs = {(f"n{i:02d}", f"n{i + 1:02d}") for i in range(13)}
+    assert _greedy(spark, data, pairs) == list(range(0, 14, 2))
 
 
 def _frame(spark, data):
@@ -221,11 +235,10 @@ def test_names_of_hot_and_rare_cas_numbers(spark):
     assert (names[5000], names[5001], names[5002]) == ("Glycerin", "Glycerin", "No Number")
 
 
-def test_leading_rows_leave_the_same_survivors(spark):
-    rng = random.Random(3)
-    rows = [(i, rng.choice("abcd"), rng.randint(1, 5)) for i in range(200)]
-    lead = dedup.leading_rows(spark.createDataFrame(rows, "ord long, _lname string, _score int")).toPandas()
-    pairs = pd.DataFrame([("a", "b"), ("b", "a"), ("b", "c")], columns=["name_a", "name_b"])
-    whole = pd.DataFrame(rows, columns=["ord", "_lname", "_score"])
-    assert len(lead) <= 20
-    assert sorted(dedup.greedy_survivors(lead, pairs)) == sorted(dedup.greedy_survivors(whole, pairs))
+def test_names_of_two_tables_pair_only_across(spark):
+    left = ["sodium chloride", "sodium chlorides", "glycerin", "", None, "x" * 230, "only left here"]
+    right = ["sodium chloride", "sodium chloridee", "glycerine", "glycerin", "", "x" * 228 + "yz", "glycerin"]
+    frames = (spark.createDataFrame([(n,) for n in names], "name string") for names in (left, right))
+    got = rows(dedup.similar_names_between(*frames, 0.9), "name_a", "name_b", "ratio")
+    want = {(a, b, SequenceMatcher(None, a, b).ratio()) for a in left for b in right if a is not None}
+    assert got == sorted((w for w in want if w[2] >= 0.9), key=repr)
