@@ -1,52 +1,25 @@
-"""The flagship chain (stack, harmonise, price) against a plain-Python model of its rules."""
-
-import re
+"""The flagship chain: price texts with known prices, and names and numbers against a plain model."""
 
 from pyspark.sql import functions as F
 
 from inciforge.functions.text import canonical_cas, canonical_name
+from inciforge.operators.pricing import normalize_prices
 from inciforge.plans import catalogue, curation, registry
 
-RATES = {"EUR": 1.0, "USD": 0.922, "GBP": 1.168, "CHF": 1.013}
 RANK = {"COSING": 0, "PubChem": 1, "ECHA": 2, "supplier": 3}
-PATTERNS = [(r"\d{1,3}(?:\.\d{3})+,\d{1,2}", lambda m: m.replace(".", "").replace(",", ".")),
-            (r"\d{1,3}(?:,\d{3})+\.\d{1,2}", lambda m: m.replace(",", "")),
-            (r"\d+[.,]\d+", lambda m: m.replace(",", ".")), (r"\d+", lambda m: m)]
-
-
-def py_amount(s):
-    if s is None:
-        return None
-    s = re.sub("[$€£¥]", "", s)
-    for pat, conv in PATTERNS:
-        m = re.search(pat, s, flags=re.ASCII)
-        if m:
-            return float(conv(m.group(0)))
-    return None
-
-
-def py_currency(s):
-    u = (s or "").upper()
-    return "USD" if "$" in u or "USD" in u else "GBP" if "£" in u or "GBP" in u else "CHF" if "CHF" in u else "EUR"
-
 
-def py_unit(s):
-    u = (s or "").lower()
-    for keys, unit in ((("/l", "per l"), "l"), (("/g", "per g"), "g"), (("/ml", "per ml"), "ml")):
-        if any(k in u for k in keys):
-            return unit
-    return "kg"
+# Price texts with stated currency and unit, and the price in euros per kilogram.
+PRICES = [("1.234,56 €/kg", None, None, 1234.56), ("$1,234.56/kg", None, None, 1138.2643), ("12,50", None, None, 12.5),
+          ("0,05 €/g", None, None, 50.0), ("10.00 USD/kg", None, None, 9.22), ("£3.20 per kg", None, None, 3.7376),
+          ("CHF 9.80/kg", " ", "", 9.9274), ("12.50/L", None, None, None), ("5 /ml", None, None, None), ("on request", None, None, None),
+          (None, None, None, None), ("", "usd", "kg", None), ("7", " usd ", " G ", 6454.0), ("8 €/g", "EUR", "KG", 8.0), ("3.5", "XYZ", "kg", 3.5),
+          ("-4", None, None, 4.0), ("10", None, "lb", None)]
 
 
-def py_price(r):
-    blank = lambda v: v is None or v.strip() == ""
-    cur = r["currency"].strip().upper() if not blank(r["currency"]) else py_currency(r["price_raw"])
-    unit = r["unit"].strip().lower() if not blank(r["unit"]) else py_unit(r["price_raw"])
-    a = py_amount(r["price_raw"])
-    if a is None:
-        return None
-    eur = a * RATES.get(cur, 1.0)
-    return round(eur, 4) if unit == "kg" else round(eur * 1000, 4) if unit == "g" else None
+def test_price_texts(spark):
+    offers = spark.createDataFrame([(i, t, c, u) for i, (t, c, u, _) in enumerate(PRICES)], "i int, price_raw string, currency string, unit string")
+    got = {r.i: r.price_eur_per_kg for r in normalize_prices(offers).collect()}
+    assert got == {i: p for i, (*_, p) in enumerate(PRICES)}
 
 
 def standardised(spark, expression, values):
@@ -70,22 +43,19 @@ def test_price_per_ingredient_matches_model(spark, sf001):
         if r["ccas"]:
             cand = (RANK.get(r["source"], 99), o, r["own"])
             best[r["ccas"]] = min(best.get(r["ccas"], cand), cand)
+    place = lambda r: (r["file"], r["sheet"], r["page"], r["row_no"])
+    price = {place(r): r["price_eur_per_kg"] for r in catalogue.normalize_prices_job(spark, sf001).collect()}
     expected = {}
     for r in stacked:
         if r["source"] != "supplier":
             continue
-        p = py_price(r)
+        p = price[place(r)]
         if p is not None:
             name = best[r["ccas"]][2] if r["ccas"] else r["own"]
             expected[r["ord"]] = (r["supplier"], r["ccas"], name, p)
     got = {r["ord"]: (r["supplier"], r["canonical_cas"], r["canonical_name"], r["price_eur_per_kg"])
            for r in curation.price_per_ingredient_job(spark, sf001).collect()}
-    assert got.keys() == expected.keys()
-    for o, e in expected.items():
-        g = got[o]
-        assert g[:3] == e[:3], (o, g, e)
-        # prices round half-even at 4 places; at an exact decimal tie the double may fall either side
-        assert abs(g[3] - e[3]) <= 1.001e-4, (o, g, e)
+    assert got == expected
 
 
 def test_cheapest_offer_and_merge_match_model(spark, sf001):
