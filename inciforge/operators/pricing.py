@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.prices import eur_per_kg, price_amount, price_currency, price_unit
+from ..functions.prices import DEFAULT_COUNTRY, eur_per_kg, price_amount, price_currency, price_unit
 from ..functions.text import canonical_cas, is_blank, strip_ws
+from ..reports import StageCounts
 
 
 def normalize_prices(offers: DataFrame, rates: dict[str, float] | None = None,
-                     vat: dict[str, float] | None = None) -> DataFrame:
+                     vat: dict[str, float] | None = None, counts: StageCounts | None = None) -> DataFrame:
     """Add amount, currency_used, unit_used and price_eur_per_kg to every offer.
 
     A stated currency or unit (non-blank) beats the one detected in the price text.
     Density, VAT flag and country are used when the offers carry them (columns
     ``density``, ``price_includes_vat``, ``country``); otherwise no density, VAT
-    excluded, country FR. Row count is unchanged.
+    excluded, country FR. Row count is unchanged. ``counts`` gets the number of offers and
+    of converted prices as stage ``normalize_prices``.
     """
     cols = set(offers.columns)
     raw = F.col("price_raw") if "price_raw" in cols else F.lit(None).cast("string")
@@ -25,12 +27,31 @@ def normalize_prices(offers: DataFrame, rates: dict[str, float] | None = None,
     cur = F.when(~is_blank(stated_cur), F.upper(strip_ws(stated_cur))).otherwise(price_currency(raw))
     unit = F.when(~is_blank(stated_unit), F.lower(strip_ws(stated_unit))).otherwise(price_unit(raw))
     out = offers.withColumns({"amount": price_amount(raw), "currency_used": cur, "unit_used": unit})
-    return out.withColumn("price_eur_per_kg", eur_per_kg(
+    priced = out.withColumn("price_eur_per_kg", eur_per_kg(
         "amount", "currency_used", "unit_used",
         density=F.col("density") if "density" in cols else None,
         includes_vat=F.col("price_includes_vat") if "price_includes_vat" in cols else None,
         country=F.col("country") if "country" in cols else None,
         rates=rates, vat=vat))
+    return (counts or StageCounts()).watch(priced, "normalize_prices", offers=F.count(F.lit(1)), converted=F.count("price_eur_per_kg"))
+
+
+# Texts that mark a price as including VAT, in lower case.
+VAT_INCLUDED = ("oui", "yes", "true", "1", "ttc")
+
+
+def with_price_details(offers: DataFrame) -> DataFrame:
+    """Offers with ``density`` (kg per litre), ``price_includes_vat`` and ``country`` from their catalogue texts.
+
+    A density is digits with at most one decimal mark, comma or dot, and positive; else it
+    is null. A blank or absent country is France.
+    """
+    text = strip_ws(F.col("density"))
+    density = F.when(text.rlike("^(?=.*[0-9])[0-9]*[.,]?[0-9]*$"), F.replace(text, F.lit(","), F.lit(".")).try_cast("double"))
+    return offers.withColumns({
+        "density": F.when(density > 0, density),
+        "price_includes_vat": F.coalesce(F.lower(strip_ws(F.col("vat_flag"))).isin(*VAT_INCLUDED), F.lit(False)),
+        "country": F.when(is_blank(F.col("country")), DEFAULT_COUNTRY).otherwise(F.upper(strip_ws(F.col("country"))))}).drop("vat_flag")
 
 
 def converted_prices(priced: DataFrame) -> DataFrame:

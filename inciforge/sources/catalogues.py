@@ -29,6 +29,9 @@ HEADER_RULES = (
     ("devise|currency|curr", "currency"),
     ("qté.?min|min.?order|commande.?min", "min_order"),
 )
+# What some catalogues add to their prices: tried after the patterns above, in this order.
+DETAILS = ("density", "vat_flag", "country")
+DETAIL_RULES = (("densit", "density"), ("tva|vat", "vat_flag"), ("pays|country", "country"))
 # A sheet's second row is its header when one of its cells matches this (case-sensitive).
 SHEET_HEADER_HINT = "[Nn]ame|[Ii]ngr|[Cc]AS"
 # A PDF's first row is data, not a header, when a cell holds a CAS-like number.
@@ -60,11 +63,11 @@ def file_extension(path: Column) -> Column:
     return F.lower(F.regexp_extract(file_basename(path), r"(?<=.)\.([^.]*)$", 1))
 
 
-def header_target(header: Column) -> Column:
+def header_target(header: Column, rules: tuple[tuple[str, str], ...] = HEADER_RULES) -> Column:
     """Target column of a header cell, or null when no pattern is found in it."""
     h = F.lower(strip_ws(header))
     expr = None
-    for pattern, target in HEADER_RULES:
+    for pattern, target in rules:
         expr = F.when(h.rlike(pattern), F.lit(target)) if expr is None else expr.when(h.rlike(pattern), F.lit(target))
     return expr
 
@@ -79,13 +82,14 @@ def header_positions(header_cells: Column) -> Column:
 
     Evaluated once per file or sheet header, never per data row.
     """
-    targets = F.transform(header_cells, header_target)
-    return F.struct(*[F.coalesce(F.array_position(targets, t), F.lit(0)).cast("int").alias(t) for t in TARGETS])
+    targets = F.transform(header_cells, lambda h: header_target(h, HEADER_RULES + DETAIL_RULES))
+    return F.struct(*[F.coalesce(F.array_position(targets, t), F.lit(0)).cast("int").alias(t) for t in TARGETS + DETAILS])
 
 
-def _pick_targets(cells: Column, positions: Column, clean=missing_to_null) -> dict[str, Column]:
-    """Each target's cell by its header position; absent targets are null."""
-    return {t: F.when(positions[t] > 0, clean(F.try_element_at(cells, positions[t]))) for t in TARGETS}
+def _pick_targets(cells: Column, positions: Column, details: bool, clean=missing_to_null) -> list[Column]:
+    """Each target's cell by its header position, and with ``details`` those too; absent ones are null."""
+    return [F.when(positions[t] > 0, clean(F.try_element_at(cells, positions[t]))).alias(t)
+            for t in (TARGETS + DETAILS if details else TARGETS)]
 
 
 # ---------------------------------------------------------------------------- CSV
@@ -189,7 +193,7 @@ def _csv_rows(files: DataFrame) -> DataFrame:
             .where((F.col("idx") > F.col("header_idx")) & (F.col("line") != "")))
 
 
-def scan_catalogue_csv(files: DataFrame) -> DataFrame:
+def scan_catalogue_csv(files: DataFrame, details: bool = False) -> DataFrame:
     """Rows of readable CSV catalogues, mapped to the eight catalogue columns.
 
     The header is the first non-empty line; each later non-empty line is one row,
@@ -197,11 +201,11 @@ def scan_catalogue_csv(files: DataFrame) -> DataFrame:
     """
     rows = _csv_rows(files)
     cells = _split_cells(F.col("line"), F.col("delimiter"))
-    mapped = _pick_targets(cells, F.col("_pos"))
+    mapped = _pick_targets(cells, F.col("_pos"), details)
     return rows.select(
         "path", (F.col("idx") + 1).cast("int").alias("line_no"),
         file_stem(F.col("path")).alias("supplier"),
-        *[mapped[t].alias(t) for t in TARGETS],
+        *mapped,
         F.lit(SOURCE_SUPPLIER).alias("source"))
 
 
@@ -235,7 +239,7 @@ def _sheet_headers(cells: DataFrame) -> DataFrame:
             .withColumn("_pos", header_positions(F.coalesce("header_cells", F.array().cast("array<string>")))))
 
 
-def scan_catalogue_sheets(cells: DataFrame) -> DataFrame:
+def scan_catalogue_sheets(cells: DataFrame, details: bool = False) -> DataFrame:
     """Spreadsheet grid rows after each sheet's header row, mapped to the catalogue columns.
 
     Row 1 is the header unless a cell of row 2 looks like a header ('name', 'ingr',
@@ -243,9 +247,9 @@ def scan_catalogue_sheets(cells: DataFrame) -> DataFrame:
     """
     grid = cells.where(F.col("page").isNull())
     rows = grid.join(_sheet_headers(cells), ["file", "sheet"]).where(F.col("row_no") > F.col("header_row"))
-    mapped = _pick_targets(F.col("cells"), F.col("_pos"))
+    mapped = _pick_targets(F.col("cells"), F.col("_pos"), details)
     return rows.select("file", "sheet", "row_no", file_stem(F.col("file")).alias("supplier"),
-                       *[mapped[t].alias(t) for t in TARGETS], F.lit(SOURCE_SUPPLIER).alias("source"))
+                       *mapped, F.lit(SOURCE_SUPPLIER).alias("source"))
 
 
 # -------------------------------------------------------------------------- PDF
@@ -267,16 +271,16 @@ def _pdf_headers(rows: DataFrame) -> DataFrame:
             .withColumn("_pos", header_positions(F.coalesce("header_cells", F.array().cast("array<string>")))))
 
 
-def scan_catalogue_tables(cells: DataFrame) -> DataFrame:
+def scan_catalogue_tables(cells: DataFrame, details: bool = False) -> DataFrame:
     """PDF table rows of each file, the first non-empty row being the header unless it holds a CAS."""
     rows = _pdf_rows(cells)
     hdr = _pdf_headers(rows)
     joined = rows.join(hdr, "file")
     is_header_row = F.col("header_cells").isNotNull() & (F.struct("page", "row_no") == F.col("first_pos"))
-    mapped = _pick_targets(F.col("cells"), F.col("_pos"), clean=lambda c: c)
+    mapped = _pick_targets(F.col("cells"), F.col("_pos"), details, clean=lambda c: c)
     return (joined.where(~is_header_row)
             .select("file", "page", "row_no", file_stem(F.col("file")).alias("supplier"),
-                    *[mapped[t].alias(t) for t in TARGETS], F.lit(SOURCE_SUPPLIER).alias("source")))
+                    *mapped, F.lit(SOURCE_SUPPLIER).alias("source")))
 
 
 # ----------------------------------------------------------------- combinations
@@ -292,7 +296,7 @@ def map_headers(files: DataFrame, cells: DataFrame) -> DataFrame:
     pdf = (_pdf_headers(_pdf_rows(cells.where(file_extension(F.col("file")) == "pdf")))
            .where(F.col("header_cells").isNotNull()).select("file", "header_cells"))
     headers = _csv_header_cells(files).unionByName(pdf).unionByName(sheets, allowMissingColumns=True)
-    targets = F.transform("header_cells", header_target)
+    targets = F.transform("header_cells", lambda h: header_target(h))
     exploded = headers.select("file", "sheet", targets.alias("targets"),
                               F.posexplode("header_cells").alias("idx", "header"))
     target = F.col("targets")[F.col("idx")]
@@ -315,23 +319,26 @@ def conform_schema(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 LOCATION_COLUMNS = ("file", "sheet", "page", "row_no")
 
 
-def catalogue_ingest(files: DataFrame, cells: DataFrame) -> DataFrame:
+def catalogue_ingest(files: DataFrame, cells: DataFrame, details: bool = False) -> DataFrame:
     """All catalogue offers, whatever the file format, with their location columns.
 
+    With ``details``, also the texts of the density, VAT flag and country columns.
+
     Dispatches on the extension (ignoring case): '.csv' from the stored files,
     '.xlsx'/'.xls' and '.pdf' from the cell grids; other extensions are skipped (see
     :func:`catalogue_rejects`). Offers are keyed by (file, sheet, page, row_no).
     """
-    csv = (scan_catalogue_csv(files)
+    more = DETAILS if details else ()
+    csv = (scan_catalogue_csv(files, details)
            .select(F.col("path").alias("file"), F.lit(None).cast("string").alias("sheet"),
                    F.lit(None).cast("int").alias("page"), F.col("line_no").alias("row_no"),
-                   *CATALOGUE_COLUMNS))
+                   *CATALOGUE_COLUMNS, *more))
     ext = file_extension(F.col("file"))
-    sheets = (scan_catalogue_sheets(cells.where(ext.isin("xlsx", "xls")))
+    sheets = (scan_catalogue_sheets(cells.where(ext.isin("xlsx", "xls")), details)
               .withColumn("page", F.lit(None).cast("int")))
-    tables = (scan_catalogue_tables(cells.where(ext == "pdf"))
+    tables = (scan_catalogue_tables(cells.where(ext == "pdf"), details)
               .withColumn("sheet", F.lit(None).cast("string")))
-    parts = [conform_schema(p, keep=LOCATION_COLUMNS) for p in (csv, sheets, tables)]
+    parts = [conform_schema(p, keep=LOCATION_COLUMNS + more) for p in (csv, sheets, tables)]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
