@@ -8,8 +8,8 @@ shingle sets are one row. Whole sets are intersected only for pairs that can be
    quarter of its set, so one with too few marks leaves here. Most documents do.
 2. The remaining rows keep their rarest columns, as many as a partner could lack and one
    more. Two linked documents have one of these in common.
-3. In each such column all documents are paired with its most typical one. Overlaps are
-   counted and links united. Only documents of a column that are still in different
+3. In each such column all documents are paired with its most typical one, and then with
+   some taken by chance. Overlaps are counted and links united. Only documents of a column that are still in different
    components are then paired with each other, so a large group of copies costs as many
    pairs as it has members.
 """
@@ -33,6 +33,8 @@ _FACTORS = mix(np.arange(11, 75, dtype=np.uint64)) | np.uint64(1)
 _HALF = np.uint64(1 << 63)
 #: Size, in 64-bit words, of the filter that recognises remaining documents before their sets are moved.
 _FILTER_WORDS = 1 << 18
+#: Rounds in which each shared column proposes one of its sets to the others.
+_CHANCES = 2
 #: Classes of columns whose parities a set carries, in 64-bit words.
 _PARITY_WORDS = 16
 
@@ -213,11 +215,25 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
                .select("a", "b").distinct())
     links = _links(to_hubs, sets, percent).checkpoint()
 
-    # Columns whose sets are not yet all united: pairs between their components.
-    labelled = columns.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = labelled.groupBy("column", "space").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    rest = (labelled.join(mixed.select("column", "space"), ["column", "space"], "leftsemi")
-            .join(sets.select("node", "parities"), "node").checkpoint())
+    def open_rows(links: DataFrame) -> DataFrame:
+        """The rows of columns whose sets the links have not yet all united, with their components."""
+        labelled = columns.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        mixed = labelled.groupBy("column", "space").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+        return labelled.join(mixed.select("column", "space"), ["column", "space"], "leftsemi").checkpoint()
+
+    # A set that is too far from the typical one may be near another. Each column proposes one of
+    # its sets by chance, so a set with many shared columns meets many members of a large group.
+    for turn in range(_CHANCES):
+        rest = open_rows(links)
+        chance = F.max(F.struct(F.xxhash64("node", "column", F.lit(turn)).alias("by"), "node", "n", "place", "component")).alias("one")
+        ones = rest.groupBy("column", "space").agg(chance).select("column", "space", "one.*")
+        to_ones = (side(rest, "a", "component").join(side(ones, "b", "component"), ["column", "space"])
+                   .where((F.col("component_a") != F.col("component_b")) & can_link)
+                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        links = links.unionAll(_links(to_ones, sets, percent)).checkpoint()
+
+    # What is still open is compared between components.
+    rest = open_rows(links).join(sets.select("node", "parities"), "node").checkpoint()
     odd = sum(F.bit_count(F.get("parities_a", F.lit(i)).bitwiseXOR(F.get("parities_b", F.lit(i)))) for i in range(_PARITY_WORDS))
     across = (side(rest, "a", "component", "parities").join(side(rest, "b", "component", "parities"), ["column", "space"])
               .where((F.col("component_a") < F.col("component_b")) & can_link & (odd <= F.col("n_a") + F.col("n_b") - 2 * overlap))
