@@ -17,11 +17,12 @@ shingle sets are one row. Whole sets are intersected only for pairs that can be
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -183,6 +184,18 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("both") * 100 >= (F.col("sum") - F.col("both")) * percent).select("a", "b"))
 
 
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete shuffle files at the end of each job, as its result has been written out by then."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if old is None else spark.conf.set(key, old)
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5, percent: int = 75) -> DataFrame:
     """Per row: ``key``, ``n_shingles`` and ``component_id``, the smallest key that links reach.
 
@@ -192,10 +205,17 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     a null key takes part, but names no component unless all its members' keys are null.
     The result is exact up to collisions of 64-bit hashes. No text or pair is dropped.
     """
-    spark, spare = docs.sparkSession, 1 - percent / 100
-    checkpoint_dir(spark)
+    checkpoint_dir(docs.sparkSession)
+    with _dropping_shuffles(docs.sparkSession):
+        rows, named = _grouped(docs.select(docs[key].alias("key"), docs[text].alias("text")), words, percent)
+    return (rows.join(named, "node", "left")
+            .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id")))
+
+
+def _grouped(source: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``source`` (key, text) with their nodes, and the ``component_id`` of every node, both written out."""
+    spark, spare = source.sparkSession, 1 - percent / 100
     blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    source = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     rows = _rows_with_marks(source, words, spare, blocks).checkpoint()
     sets = _sets_of(source, rows.where("open").groupBy("node").agg(F.min("key").alias("key")), words).checkpoint()
     columns = _rare_columns(sets, spare).checkpoint()
@@ -244,9 +264,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     members = low.join(final, "node", "left").select("node", "low", F.coalesce("component", "node").alias("component")).checkpoint()
     names = members.groupBy("component").agg(F.min("low").alias("component_id"))
     # Written out first, so that a node with very many copies can be split in the last join.
-    named = members.join(names, "component").select("node", "component_id").checkpoint()
-    return (rows.join(named, "node", "left")
-            .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id")))
+    return rows, members.join(names, "component").select("node", "component_id").checkpoint()
 
 
 def one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5, percent: int = 75) -> DataFrame:
