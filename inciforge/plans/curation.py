@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import canonical_cas, canonical_name
 from ..operators import dedup, pricing, quality
 from ..operators.enrich import run_enrichment
 from ..operators.resolve import distinct_canonical_cas, harmonize, resolve_synonyms, union_sources
@@ -57,7 +58,10 @@ def dedup_merge_job(spark, base_dir):
 
 
 def fuzzy_pairs_job(spark, base_dir, threshold: float = dedup.DEFAULT_THRESHOLD):
-    return dedup.fuzzy_pairs(harmonized_union(spark, base_dir), threshold)
+    """Near-equal names among rows without a CAS number, which keep their own names: no order or harmonising is needed."""
+    entries = registry.clean_registry_with_position(spark, base_dir).select("cas", F.col("inci_name").alias("name"))
+    named = entries.unionAll(catalogue.offers(spark, base_dir).select("cas", F.col("ingredient_name").alias("name")))
+    return dedup.fuzzy_pairs(named.select(canonical_cas("cas").alias("canonical_cas"), canonical_name("name").alias("canonical_name")), threshold)
 
 
 def dedup_fuzzy_job(spark, base_dir, threshold: float = dedup.DEFAULT_THRESHOLD):

@@ -46,7 +46,7 @@ def test_similar_name_pairs_equals_brute_force(spark):
 
 
 def test_fuzzy_pairs_on_table_equal_brute_force(spark, sf0001):
-    from inciforge.plans.curation import harmonized_union
+    from inciforge.plans.curation import fuzzy_pairs_job, harmonized_union
     h = harmonized_union(spark, sf0001)
     names = sorted({r[0] for r in h.where((F.col("canonical_cas") == "") | F.col("canonical_cas").isNull())
                     .select(F.lower("canonical_name")).collect()})
@@ -59,6 +59,7 @@ def test_fuzzy_pairs_on_table_equal_brute_force(spark, sf0001):
                 if m.real_quick_ratio() >= 0.95 and m.quick_ratio() >= 0.95 and m.ratio() >= 0.95:
                     exp.append((a, b, m.ratio()))
     assert got == sorted(exp, key=repr)
+    assert rows(fuzzy_pairs_job(spark, sf0001), "name_a", "name_b", "ratio") == got
 
 
 def naive_greedy(rows_, pairs):
