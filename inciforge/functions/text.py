@@ -66,7 +66,7 @@ def canonical_name(c: Column | str) -> Column:
 
     Steps: strip, lower-case, soft hyphen and U+2011..U+2014 to '-', collapse white
     space, delete everything but letters, digits, '_', white space and - , . ( ) /,
-    then title-case each letter run. The result is idempotent.
+    then title-case each letter run. Deleted symbols can leave outer or double spaces.
     """
     s = F.lower(strip_ws(c))
     s = F.regexp_replace(s, r"[\x{AD}\x{2011}-\x{2014}]", "-")

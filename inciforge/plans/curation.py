@@ -17,6 +17,7 @@ from ..operators.resolve import distinct_canonical_cas, harmonize, resolve_synon
 from ..operators.warehouse import ingredients_from_registry, integrity_report, role_bridge, roles_table
 from ..session import fresh_output_dir
 from ..sources.sinks import write_clean_csv, write_summary_json, write_table
+from ..sources.snapshots import write_next
 from ..tables import read_table
 from . import catalogue, registry
 
@@ -143,12 +144,26 @@ def stage_audit_job(spark, base_dir):
     return stage_audit_from(spark, base_dir, _frames(reg, reg, catalogue.offers(spark, base_dir)))
 
 
+def _named(curated: DataFrame) -> DataFrame:
+    """Rows with a name: the registry's, else the upper-cased canonical one."""
+    name = F.coalesce(*(F.when(c != "", c) for c in (F.col("inci_name"), F.upper("canonical_name"))))
+    return curated.withColumn("inci_name", name).where(F.col("inci_name").isNotNull())
+
+
+def published_ingredients_job(spark, base_dir, out_dir: str | None = None):
+    """Publish the curated ingredients with EC number, structure, formula and IUPAC name.
+
+    Each run writes the next version of the table; keys depend on the names alone.
+    """
+    out_dir = out_dir or fresh_output_dir(spark, "published_ingredients")
+    curated = curation_frames(spark, base_dir, cache_dir=f"{out_dir}/lookup_cache")["deduped"]
+    return spark.read.parquet(write_next(ingredients_from_registry(_named(curated)), f"{out_dir}/ingredients"))
+
+
 def publish_from(curated: DataFrame, out_dir: str) -> DataFrame:
     """Write ingredients and roles from a curated table, then audit what was written."""
     spark = curated.sparkSession
-    named = curated.withColumn("inci_name", F.coalesce(
-        F.col("inci_name"), F.when(F.col("canonical_name") != "", F.upper("canonical_name"))))
-    named = named.where(F.col("inci_name").isNotNull())
+    named = _named(curated)
     ingredients = ingredients_from_registry(named)
     roles = roles_table(role_bridge(named, ingredients))
     write_table(ingredients, f"{out_dir}/ingredients")
