@@ -29,7 +29,7 @@ class SortedLists:
 
     def scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
         # Floating-point products are exact below 2**53 and much faster than integer ones.
-        if self.largest * float(np.abs(query).max()) * len(query) < 2 ** 53:
+        if self.largest * float(np.abs(query).max(initial=0)) * len(query) < 2 ** 53:
             return (self.real[rows] @ query.astype(np.float64)).astype(np.int64)
         return self.vectors[rows] @ query
 
@@ -66,7 +66,8 @@ class SortedLists:
 
 def _matrix(table: pa.Table, column: str) -> np.ndarray:
     values = table.column(column).combine_chunks()
-    return np.asarray(values.flatten()).reshape(len(table), -1)
+    flat = np.asarray(values.flatten())
+    return flat.reshape(len(table), len(flat) // max(len(table), 1))
 
 
 def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_id",
@@ -76,7 +77,8 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str =
     Both frames have a bigint ``key`` and an array<bigint> ``vector``. Returns ``query_id``,
     ``rank`` from 1, ``key`` and ``score``; ties go to the smaller key, and all candidates
     come back where there are fewer than ``k``. Rows with a null key, a null vector or a
-    null component take no part; vectors meet only vectors of their own length. Rows that
+    null component take no part; vectors meet only vectors of their own length, so empty ones
+    meet each other, at score 0. Rows that
     share a key with a query count as the query itself. Inner products have to fit 64 bits.
     """
     def usable(df: DataFrame) -> DataFrame:
