@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 _SPAN = "array<struct<kind:int,start:bigint,end:bigint>>"
-_HIT = "array<struct<start:bigint,end:bigint,hit:string>>"
+_HIT = "array<struct<start:bigint,end:bigint,hit:string,before:string>>"
+_BLOCK = 256  # matches gathered at a time
 
 # Possessive repeats and "not behind such a character" keep long runs of characters linear.
 _LOCAL = "A-Za-z0-9._%+-"
@@ -44,21 +45,42 @@ _FEATURES = ("kind", "digits", "length", "groups", "longest", "dashes", "dots",
              "cue", "counter_cue", "date", "word_dot")
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is mentioned."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _hits(text: Column, pattern: str, trigger: str) -> Column:
-    """Matches with their start and end in code points: gaps and matches alternate."""
+    """Matches with their start and end in code points, and the 24 characters before them.
+
+    Gaps and matches alternate, so positions are running sums. Every append copies the array
+    it extends; matches are gathered in blocks first, so that texts with very many stay fast.
+    """
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
+    none = F.array().cast(_HIT)
+
+    def last(characters: Column) -> Column:
+        return F.substring(characters, -24, 24)
 
     def step(acc: Column, part: Column) -> Column:
-        start = acc["at"] + F.length(part["gap"])
+        start, before = acc["at"] + F.length(part["gap"]), last(F.concat(acc["tail"], part["gap"]))
         end = start + F.length(part["hit"])
+        hit = F.struct(start.alias("start"), end.alias("end"), part["hit"].alias("hit"), before.alias("before"))
         return F.when(part["hit"].isNull(), acc).otherwise(F.struct(
-            end.cast("long").alias("at"),
-            F.concat(acc["out"], F.array(F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"),
-                                                  part["hit"].alias("hit")))).alias("out")))
+            end.alias("at"), last(F.concat(before, part["hit"])).alias("tail"), F.concat(acc["out"], F.array(hit)).alias("out")))
 
-    none = F.array().cast(_HIT)
-    return F.when(text.rlike(trigger), F.aggregate(
-        parts, F.struct(F.lit(0).cast("long").alias("at"), none.alias("out")), step, lambda acc: acc["out"])).otherwise(none)
+    def gather(parts: Column) -> Column:
+        def block(acc: Column, number: Column) -> Column:
+            inner = F.aggregate(F.slice(parts, number * _BLOCK + 1, F.lit(_BLOCK)),
+                                F.struct(acc["at"].alias("at"), acc["tail"].alias("tail"), none.alias("out")), step)
+            return _let(inner, lambda i: F.struct(i["at"].alias("at"), i["tail"].alias("tail"),
+                                                  F.concat(acc["out"], F.array(i["out"])).alias("out")))
+
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.size(parts) / _BLOCK).cast("int")),
+                           F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("tail"), F.array().cast(f"array<{_HIT}>").alias("out")),
+                           block, lambda acc: F.flatten(acc["out"]))
+
+    return F.when(text.rlike(trigger), _let(parts, gather)).otherwise(none)
 
 
 def _luhn(digits: Column) -> Column:
@@ -92,8 +114,7 @@ def _proposals(text: Column) -> Column:
     def of(kind: int) -> Column:
         return F.transform(_hits(text, *_PROPOSALS[kind]), lambda m: F.struct(
             F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["hit"].alias("hit"),
-            F.lower(F.substring(text, F.greatest(m["start"] - 23, F.lit(1)).cast("int"),
-                                F.least(m["start"], F.lit(24)).cast("int"))).alias("before")))
+            F.lower(m["before"]).alias("before")))
 
     return F.concat(*(of(k) for k in range(4)))
 
