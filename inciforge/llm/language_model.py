@@ -6,8 +6,10 @@ discounted count, or the mass left for unknown words. Discounts are Good-Turing
 (Katz, 1987), and backoff weights make the probabilities after each word sum to one.
 
 Every word of the corpus has pairs of its own, however rare it is. Pairs are counted under
-the full hashes of both words and stored in a table partitioned by the first one, with the
-second one's own count, so that each partition can derive the backoff weights of its words.
+the full hashes of both words, spread by pair. Then they are stored in a table partitioned by
+the first one, with the second one's own count, so that each partition can derive the backoff
+weights of its words. What pairs and words add to a score goes to a second table, again spread
+by pair, so that what follows a frequent word is no hot partition when texts are scored.
 Documents send what they need from a partition to it, and get back sums. For that, a text's
 score is taken as if no pair were known, which needs single words only; each known pair
 then adds the difference. Values of the most frequent words are also sent with the tasks,
@@ -34,6 +36,9 @@ _FREQUENT = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _PAIRS = ("before", "words", "counts", "own")
 _TABLE = ", ".join(["block int", *(f"{c} binary" for c in _PAIRS)])
+_SCORES = "block int, words binary, n binary, alone binary, pairs binary, more binary"
+_BLOCK_BYTES = 32 << 20  # training text for each partition of the tables
+_HELD_PAIRS = 1 << 20
 
 
 def text_tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,6 +76,10 @@ def _word_block(words: np.ndarray, blocks: int) -> np.ndarray:
     return ((words >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
 
 
+def _pair(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return before * _ODD + words
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Number of bytes that a value needs, then all their first bytes, all second bytes and so on.
 
@@ -118,10 +127,27 @@ def _count_pairs(docs: DataFrame, blocks: int, path: str) -> None:
         return [before[first], words[first], np.add.reduceat(counts, first)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, bounds in text_slices(batches, "text", 8 << 20):  # fewer repeated pairs to send
+        held: list[list[np.ndarray]] = []  # sums of several slices, so that fewer repeated pairs are sent
+        for _, data, bounds in text_slices(batches, "text", 1 << 20):
             tokens, _ = text_tokens(data, bounds)
-            pairs = sums(_before(tokens), tokens, np.ones(len(tokens), np.int64))
-            yield _packed(blocks, *_by_block(_word_block(pairs[1], blocks), blocks, *pairs))
+            held.append(sums(_before(tokens), tokens, np.ones(len(tokens), np.int64)))
+            if sum(len(pairs[0]) for pairs in held) >= _HELD_PAIRS:
+                yield by_pair(held)
+                held = []
+        if held:
+            yield by_pair(held)
+
+    def by_pair(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+        pairs = sums(*map(np.concatenate, zip(*parts)))
+        return _packed(blocks, *_by_block(_word_block(_pair(*pairs[:2]), blocks), blocks, *pairs))
+
+    def whole_counts(group: pa.Table) -> pa.Table:
+        """Each pair's whole count, so that a frequent word brings one row per pair to its block."""
+        pairs = columns(group, _PAIRS[:3])
+        if not len(pairs[0]):
+            return pa.Table.from_batches([_packed(0)])
+        pairs = sums(*pairs)
+        return pa.Table.from_batches([_packed(blocks, *_by_block(_word_block(pairs[1], blocks), blocks, *pairs))])
 
     def columns(group: pa.Table, names: tuple[str, ...]) -> list[np.ndarray]:
         return [np.concatenate([_unpack(x) for x in group[c]]) for c in names]
@@ -145,7 +171,8 @@ def _count_pairs(docs: DataFrame, blocks: int, path: str) -> None:
     old = conf.get(key, None)
     conf.set(key, "true")  # the counts sent are of no use once the table is written
     try:
-        (docs.mapInArrow(count, _TABLE).groupBy("block").applyInArrow(by_word, _TABLE)
+        (docs.mapInArrow(count, _TABLE).groupBy("block").applyInArrow(whole_counts, _TABLE)
+         .groupBy("block").applyInArrow(by_word, _TABLE)
          .groupBy("block").applyInArrow(by_history, _TABLE).write.mode("errorifexists").parquet(path))
     finally:
         conf.unset(key) if old is None else conf.set(key, old)
@@ -188,7 +215,7 @@ def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class KatzModel:
-    """The parts of the model that have a fixed size, and the path of its table."""
+    """The parts of the model that have a fixed size, and the path of its tables."""
 
     path: str
     blocks: int
@@ -225,13 +252,39 @@ class KatzModel:
         return before[first], n, backoff, np.log10(kept / divisor[place] / p) - backoff[place]
 
 
+def _store_scores(table: DataFrame, model: KatzModel) -> None:
+    """Write what words and known pairs add to a score, sorted within blocks of words and of pairs."""
+    def deal(*pairs: np.ndarray) -> pa.RecordBatch:
+        words, n, backoff, more = model.weights(*pairs)
+        keys = _pair(*pairs[:2])
+        parts = zip(_by_block(_word_block(words, model.blocks), model.blocks, words, n, backoff + np.log10(model.word_p(n))),
+                    _by_block(_word_block(keys, model.blocks), model.blocks, keys, more))
+        return batch(range(model.blocks), [[*of_words, *of_pairs] for of_words, of_pairs in parts])
+
+    def batch(numbers: Iterator[int], parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(numbers, pa.int32()), *(pa.array([p[i].tobytes() for p in parts], pa.binary()) for i in range(5))], names=names)
+
+    def merge(group: pa.Table) -> pa.Table:
+        words, n, alone, keys, more = (np.frombuffer(b"".join(group[c].to_pylist()), kind) for c, kind in _score_columns())
+        by_word, by_key = np.argsort(words), np.argsort(keys)
+        return pa.Table.from_batches([batch([group["block"][0].as_py()], [[words[by_word], n[by_word], alone[by_word], keys[by_key], more[by_key]]])])
+
+    names = ["block", *(c for c, _ in _score_columns())]
+    _scan(table, deal, _SCORES).groupBy("block").applyInArrow(merge, _SCORES).write.mode("errorifexists").parquet(f"{model.path}/scores")
+
+
+def _score_columns() -> tuple[tuple[str, str], ...]:
+    return ("words", "u8"), ("n", "i8"), ("alone", "f8"), ("pairs", "u8"), ("more", "f8")
+
+
 def fit_katz(docs: DataFrame, path: str, text: str = "text") -> KatzModel:
     """Count the texts of ``docs`` into a table at ``path`` and derive the model from it.
 
     Null and empty texts are ends without words. Without any document every token is unknown.
     """
     spark = docs.sparkSession
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // _BLOCK_BYTES))
     _count_pairs(docs.select(docs[text].alias("text")), blocks, f"{path}/pairs")
     table = spark.read.schema(_TABLE).parquet(f"{path}/pairs")
     total, distinct, few, few_pairs = _count_of_counts(table)
@@ -255,6 +308,7 @@ def fit_katz(docs: DataFrame, path: str, text: str = "text") -> KatzModel:
     found = _scan(table, frequent, "word bigint, n bigint, alone double").toArrow()
     words = np.asarray(found["word"]).astype(np.int64).view(np.uint64)
     order = np.argsort(words)
+    _store_scores(table, model)
     return replace(model, words=words[order], counts=np.asarray(found["n"]).astype(np.int64)[order],
                    alone=np.asarray(found["alone"]).astype(float)[order])
 
@@ -282,7 +336,8 @@ def score_katz(docs: DataFrame, model: KatzModel, text: str = "text", key: str =
             before = _before(tokens)
             at, often = _find(model.words, tokens)
             at, rare = at[often], ~often
-            parts = [*zip(_by_block(_word_block(before, blocks), blocks, before * _ODD + tokens, owner),
+            pairs = _pair(before, tokens)
+            parts = [*zip(_by_block(_word_block(pairs, blocks), blocks, pairs, owner),
                           _by_block(_word_block(tokens[rare], blocks), blocks, tokens[rare], owner[rare]))]
             kind = pa.struct([("key", rows.column("key").type), ("n", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("alone", pa.float64())])
             own = pa.StructArray.from_arrays(
@@ -300,14 +355,8 @@ def score_katz(docs: DataFrame, model: KatzModel, text: str = "text", key: str =
     def answer(rows: pa.Table, table: pa.Table) -> pa.Table:
         known_pairs = known_words = np.zeros(0, np.uint64)
         more = alone = n = np.zeros(0)
-        for row in zip(*(table[c] for c in _PAIRS)):  # one at most
-            pairs = _stored(row)
-            known_words, n, backoff, more = model.weights(*pairs)
-            alone = backoff + np.log10(model.word_p(n))
-            known_pairs = pairs[0] * _ODD + pairs[1]
-            del pairs
-            order = np.argsort(known_pairs)
-            known_pairs, more = known_pairs[order], more[order]
+        if len(table):  # one row at most
+            known_words, n, alone, known_pairs, more = (np.frombuffer(table[c][0].as_buffer(), kind) for c, kind in _score_columns())
         out = []
         for i in range(len(rows)):
             row = {c: rows[c][i] for c in ("docs", *sent)}
@@ -338,7 +387,7 @@ def score_katz(docs: DataFrame, model: KatzModel, text: str = "text", key: str =
 
     result = T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
                            T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())])
-    table = docs.sparkSession.read.schema(_TABLE).parquet(f"{model.path}/pairs")
+    table = docs.sparkSession.read.schema(_SCORES).parquet(f"{model.path}/scores")
     return (docs.select(docs[key].alias("key"), docs[text].alias("text")).mapInArrow(ask, asked).groupBy("block")
             .cogroup(table.groupBy("block")).applyInArrow(answer, part)
             .groupBy("slice").applyInArrow(add, result))

@@ -101,6 +101,12 @@ def test_exact_top_k_equals_brute_force(spark):
         assert sorted(found) == [(n + 1, i, -s) for n, (s, i) in enumerate(best)]
 
 
+def test_empty_vectors_meet_each_other(spark):
+    df = spark.createDataFrame([(1, []), (2, []), (3, [4]), (4, None)], "vec_id long, vector array<long>")
+    got = {tuple(r) for r in top_k.exact_top_k(df, df, k=2).collect()}
+    assert got == {(1, 1, 2, 0), (2, 1, 1, 0)}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(4)
     texts = ODD + _texts(25, 5, 20, 120)
@@ -228,3 +234,10 @@ def test_personal_data_is_redacted(spark):
     got = {r.doc_id: r.text for r in personal_data.redact(found).collect()}
     assert got == {0: "write <email><email> or call <phone>", 1: "<ip>.5 and 300.1.1.1", 2: "<card>, <phone>", 3: None, 4: "",
                    5: "on 2024-05-06 order 12345678", 6: "é🙂 <email>"}
+
+
+def test_texts_with_very_many_numbers(spark):
+    # Made-up address behind 200,000 short numbers.
+    text = "1.5 x " * 200_000 + "write to ann@host.example"
+    found = personal_data.find_personal_data(spark.createDataFrame([(0, text)], "doc_id long, text string"), personal_data.fit_span_judge(spark))
+    assert [tuple(s) for s in found.first().base_spans] == [(0, len(text) - 16, len(text))]
