@@ -6,9 +6,9 @@ discounted count, or the mass left for unknown words. Discounts are Good-Turing
 (Katz, 1987), and backoff weights make the probabilities after each word sum to one.
 
 Every word of the corpus has pairs of its own, however rare it is. Pairs are counted under
-the full hashes of both words, spread by pair. Then they are stored in a table partitioned by
+the full hashes of both words, spread by pair. Then they are held in a table partitioned by
 the first one, with the second one's own count, so that each partition can derive the backoff
-weights of its words. What pairs and words add to a score goes to a second table, again spread
+weights of its words. What pairs and words add to a score goes to the model's table, again spread
 by pair, so that what follows a frequent word is no hot partition when texts are scored.
 Documents send what they need from a partition to it, and get back sums. For that, a text's
 score is taken as if no pair were known, which needs single words only; each known pair
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .ragged import text_slices, word_hashes
+from .storage import dropping_shuffles, stored_meanwhile
 
 #: Stands for the end of a text, and for what is before its first word.
 END = np.uint64(0x5DEECE66D1234567)
@@ -118,8 +119,8 @@ def _before(tokens: np.ndarray) -> np.ndarray:
     return np.append(END, tokens[:-1])
 
 
-def _count_pairs(docs: DataFrame, blocks: int, path: str) -> None:
-    """Write how often each word follows another, and how often it occurs at all."""
+def _count_pairs(docs: DataFrame, blocks: int) -> DataFrame:
+    """How often each word follows another, and how often it occurs at all."""
     def sums(before: np.ndarray, words: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
         order = np.lexsort((before, words))
         before, words, counts = before[order], words[order], counts[order]
@@ -167,15 +168,8 @@ def _count_pairs(docs: DataFrame, blocks: int, path: str) -> None:
         order = np.lexsort((parts[1], parts[0]))
         return pa.table([group["block"][:1], *(pa.array([_pack(p[order])]) for p in parts)], names=["block", *_PAIRS])
 
-    conf, key = docs.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    old = conf.get(key, None)
-    conf.set(key, "true")  # the counts sent are of no use once the table is written
-    try:
-        (docs.mapInArrow(count, _TABLE).groupBy("block").applyInArrow(whole_counts, _TABLE)
-         .groupBy("block").applyInArrow(by_word, _TABLE)
-         .groupBy("block").applyInArrow(by_history, _TABLE).write.mode("errorifexists").parquet(path))
-    finally:
-        conf.unset(key) if old is None else conf.set(key, old)
+    return (docs.mapInArrow(count, _TABLE).groupBy("block").applyInArrow(whole_counts, _TABLE)
+            .groupBy("block").applyInArrow(by_word, _TABLE).groupBy("block").applyInArrow(by_history, _TABLE))
 
 
 def _scan(table: DataFrame, fn: Callable, schema: str) -> DataFrame:
@@ -215,7 +209,7 @@ def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class KatzModel:
-    """The parts of the model that have a fixed size, and the path of its tables."""
+    """The parts of the model that have a fixed size, and the path of its table."""
 
     path: str
     blocks: int
@@ -270,7 +264,8 @@ def _store_scores(table: DataFrame, model: KatzModel) -> None:
         return pa.Table.from_batches([batch([group["block"][0].as_py()], [[words[by_word], n[by_word], alone[by_word], keys[by_key], more[by_key]]])])
 
     names = ["block", *(c for c, _ in _score_columns())]
-    _scan(table, deal, _SCORES).groupBy("block").applyInArrow(merge, _SCORES).write.mode("errorifexists").parquet(f"{model.path}/scores")
+    with dropping_shuffles(table.sparkSession):
+        _scan(table, deal, _SCORES).groupBy("block").applyInArrow(merge, _SCORES).write.mode("errorifexists").parquet(f"{model.path}/scores")
 
 
 def _score_columns() -> tuple[tuple[str, str], ...]:
@@ -278,15 +273,19 @@ def _score_columns() -> tuple[tuple[str, str], ...]:
 
 
 def fit_katz(docs: DataFrame, path: str, text: str = "text") -> KatzModel:
-    """Count the texts of ``docs`` into a table at ``path`` and derive the model from it.
+    """Count the texts of ``docs`` and write the model's table below ``path``.
 
     Null and empty texts are ends without words. Without any document every token is unknown.
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // _BLOCK_BYTES))
-    _count_pairs(docs.select(docs[text].alias("text")), blocks, f"{path}/pairs")
-    table = spark.read.schema(_TABLE).parquet(f"{path}/pairs")
+    with stored_meanwhile(_count_pairs(docs.select(docs[text].alias("text")), blocks), f"{path}/pairs") as table:
+        return _model_of(table, path, blocks)
+
+
+def _model_of(table: DataFrame, path: str, blocks: int) -> KatzModel:
+    """Discounts, frequent words and stored scores of counted pairs."""
     total, distinct, few, few_pairs = _count_of_counts(table)
     factors = good_turing(few)
     # What the discounts take from the counts goes to unknown words.

@@ -17,18 +17,18 @@ shingle sets are one row. Whole sets are intersected only for pairs that can be
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.components import connected_components
 from ..session import checkpoint_dir
 from .ragged import mix, text_slices, word_hashes
+from .storage import dropping_shuffles
 
 _FACTORS = mix(np.arange(11, 75, dtype=np.uint64)) | np.uint64(1)
 _HALF = np.uint64(1 << 63)
@@ -184,18 +184,6 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("both") * 100 >= (F.col("sum") - F.col("both")) * percent).select("a", "b"))
 
 
-@contextmanager
-def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Delete shuffle files at the end of each job, as its result has been written out by then."""
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(key) if old is None else spark.conf.set(key, old)
-
-
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5, percent: int = 75) -> DataFrame:
     """Per row: ``key``, ``n_shingles`` and ``component_id``, the smallest key that links reach.
 
@@ -206,7 +194,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     The result is exact up to collisions of 64-bit hashes. No text or pair is dropped.
     """
     checkpoint_dir(docs.sparkSession)
-    with _dropping_shuffles(docs.sparkSession):
+    with dropping_shuffles(docs.sparkSession):
         rows, named = _grouped(docs.select(docs[key].alias("key"), docs[text].alias("text")), words, percent)
     return (rows.join(named, "node", "left")
             .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id")))
