@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import canonical_cas, canonical_name
+from ..reports import StageCounts
 from ..session import checkpoint_dir
 from .ordering import assign_order
 
@@ -53,7 +54,7 @@ def _rank(source_rank: dict[str, int]):
     return expr.otherwise(F.lit(OTHER_SOURCE_RANK))
 
 
-def harmonize(df: DataFrame, source_rank: dict[str, int] | None = None) -> DataFrame:
+def harmonize(df: DataFrame, source_rank: dict[str, int] | None = None, counts: StageCounts | None = None) -> DataFrame:
     """Add ``canonical_cas`` and ``canonical_name`` to every row (input needs ord, source, name, cas).
 
     Rows sharing a non-empty canonical CAS take the canonical name of the member with
@@ -61,16 +62,16 @@ def harmonize(df: DataFrame, source_rank: dict[str, int] | None = None) -> DataF
     bypass the join entirely, so the empty key never becomes one hot shuffle partition.
     The per-CAS winner is a partial aggregate. Winners of CAS numbers with more than one
     in ``HOT_SHARE`` of the keyed rows, at most ``HOT_SHARE`` of them, are broadcast, so
-    their rows stay where they are; the others are joined by a shuffle.
+    their rows stay where they are; the others are joined by a shuffle. ``counts`` gets the
+    number of distinct CAS numbers as stage ``harmonize``.
     """
     checkpoint_dir(df.sparkSession)
     rank = _rank(source_rank or SOURCE_RANK)
     canon = df.withColumns({"canonical_cas": canonical_cas("cas"), "canonical_name": canonical_name("name")})
     keyed = canon.where(F.col("canonical_cas") != "")
     keyless = canon.where(F.col("canonical_cas") == "")
-    best = (keyed.groupBy("canonical_cas")
-            .agg(F.min_by("canonical_name", F.struct(rank, F.col("ord"))).alias("_best"), F.count(F.lit(1)).alias("_n"))
-            .checkpoint())
+    best = keyed.groupBy("canonical_cas").agg(F.min_by("canonical_name", F.struct(rank, F.col("ord"))).alias("_best"), F.count(F.lit(1)).alias("_n"))
+    best = (counts or StageCounts()).watch(best, "harmonize", distinct_cas=F.count(F.lit(1))).checkpoint()
     total = best.agg(F.sum("_n")).first()[0] or 0
     is_hot = F.col("_n") * HOT_SHARE > total
     hot, rest = best.where(is_hot).drop("_n"), best.where(~is_hot).drop("_n")
@@ -79,9 +80,9 @@ def harmonize(df: DataFrame, source_rank: dict[str, int] | None = None) -> DataF
     return resolved.withColumn("canonical_name", F.col("_best")).select(*canon.columns).unionByName(keyless)
 
 
-def resolve_synonyms(df: DataFrame, source_rank: dict[str, int] | None = None) -> DataFrame:
+def resolve_synonyms(df: DataFrame, source_rank: dict[str, int] | None = None, counts: StageCounts | None = None) -> DataFrame:
     """ord, source, canonical_cas and the authoritative canonical_name of every row."""
-    return harmonize(df, source_rank).select("ord", "source", "canonical_cas", "canonical_name")
+    return harmonize(df, source_rank, counts).select("ord", "source", "canonical_cas", "canonical_name")
 
 
 def distinct_canonical_cas(harmonized: DataFrame) -> DataFrame:

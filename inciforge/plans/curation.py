@@ -7,6 +7,9 @@ of re-running file parsing and name standardisation.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +18,15 @@ from ..operators import dedup, pricing, quality
 from ..operators.enrich import run_enrichment
 from ..operators.resolve import distinct_canonical_cas, harmonize, resolve_synonyms, union_sources
 from ..operators.warehouse import ingredients_from_registry, integrity_report, role_bridge, roles_table
+from ..reports import StageCounts
 from ..session import fresh_output_dir
 from ..sources.sinks import write_clean_csv, write_summary_json, write_table
 from ..sources.snapshots import write_next
 from ..tables import read_table
 from . import catalogue, registry
 
+log = logging.getLogger(__name__)
+
 CURATED_COLUMNS = ("ord", "source", "name", "canonical_cas", "canonical_name", "inci_name", "cas", "function",
                    "smiles", "supplier", "price_raw", "price_eur_per_kg")
 
@@ -38,8 +44,12 @@ def union_sources_job(spark, base_dir):
     return stacked(spark, base_dir)
 
 
-def resolve_synonyms_job(spark, base_dir):
-    return resolve_synonyms(stacked(spark, base_dir))
+def resolve_synonyms_job(spark, base_dir, counts: StageCounts | None = None):
+    """The authoritative name of every row; logs how many distinct CAS numbers there are."""
+    counts = counts or StageCounts()
+    resolved = resolve_synonyms(stacked(spark, base_dir), counts=counts)
+    log.info("distinct CAS numbers: %d", counts["harmonize"]["distinct_cas"])
+    return resolved
 
 
 def price_per_ingredient_job(spark, base_dir):
@@ -54,8 +64,17 @@ def price_spread_per_ingredient_job(spark, base_dir):
     return pricing.price_spread_per_ingredient(pricing.price_per_ingredient(harmonized_union(spark, base_dir)))
 
 
-def dedup_merge_job(spark, base_dir):
-    return dedup.dedup_merge(harmonized_union(spark, base_dir))
+def _deduplicated(spark, base_dir, rule: Callable[[DataFrame], DataFrame], counts: StageCounts | None) -> DataFrame:
+    """The rows of the harmonised union that ``rule`` keeps; logs how many it removes."""
+    counts, rows = counts or StageCounts(), F.count(F.lit(1))
+    union = counts.watch(harmonize(stacked(spark, base_dir)), "union", rows=rows).checkpoint(eager=True)
+    kept = counts.watch(rule(union), "kept", rows=rows).checkpoint(eager=True)
+    log.info("%d of %d rows removed", counts["union"]["rows"] - counts["kept"]["rows"], counts["union"]["rows"])
+    return kept
+
+
+def dedup_merge_job(spark, base_dir, counts: StageCounts | None = None):
+    return _deduplicated(spark, base_dir, dedup.dedup_merge, counts)
 
 
 def fuzzy_pairs_job(spark, base_dir, threshold: float = dedup.DEFAULT_THRESHOLD):
@@ -65,8 +84,8 @@ def fuzzy_pairs_job(spark, base_dir, threshold: float = dedup.DEFAULT_THRESHOLD)
     return dedup.fuzzy_pairs(named.select(canonical_cas("cas").alias("canonical_cas"), canonical_name("name").alias("canonical_name")), threshold)
 
 
-def dedup_fuzzy_job(spark, base_dir, threshold: float = dedup.DEFAULT_THRESHOLD):
-    return dedup.dedup_fuzzy(harmonized_union(spark, base_dir), threshold)
+def dedup_fuzzy_job(spark, base_dir, threshold: float = dedup.DEFAULT_THRESHOLD, counts: StageCounts | None = None):
+    return _deduplicated(spark, base_dir, lambda union: dedup.dedup_fuzzy(union, threshold), counts)
 
 
 def dedup_hybrid_job(spark, base_dir, threshold: float = dedup.DEFAULT_THRESHOLD):
