@@ -9,7 +9,7 @@ from ..session import fresh_output_dir
 from .alignment import align_tokens
 from .collocations import collocations
 from .decontaminate import find_passages
-from .language_model import fit_katz, score_katz
+from .language_model import fit_katz, score_katz_in_passes
 from .licenses import find_licenses
 from .mixing import mix_sources
 from .packing import pack_documents
@@ -90,7 +90,7 @@ def language_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probabilities of all documents; a seventh of them is held out of the training."""
     docs = _table(spark, base_dir, "documents")
     model = fit_katz(docs.where(_fold("doc_id", 7) != 2), fresh_output_dir(spark, "language_model"))
-    return score_katz(docs, model).select(
+    return score_katz_in_passes(docs, model).select(
         "doc_id", (_fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.trained).cast("long").alias("train_tokens"), "base_score", "score")
 

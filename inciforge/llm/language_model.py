@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .ragged import text_slices, word_hashes
-from .storage import dropping_shuffles, stored_meanwhile
+from .storage import remove, stored, stored_in_steps
 
 #: Stands for the end of a text, and for what is before its first word.
 END = np.uint64(0x5DEECE66D1234567)
@@ -119,7 +120,7 @@ def _before(tokens: np.ndarray) -> np.ndarray:
     return np.append(END, tokens[:-1])
 
 
-def _count_pairs(docs: DataFrame, blocks: int) -> DataFrame:
+def _count_pairs(docs: DataFrame, blocks: int, path: str) -> DataFrame:
     """How often each word follows another, and how often it occurs at all."""
     def sums(before: np.ndarray, words: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
         order = np.lexsort((before, words))
@@ -168,8 +169,10 @@ def _count_pairs(docs: DataFrame, blocks: int) -> DataFrame:
         order = np.lexsort((parts[1], parts[0]))
         return pa.table([group["block"][:1], *(pa.array([_pack(p[order])]) for p in parts)], names=["block", *_PAIRS])
 
-    return (docs.mapInArrow(count, _TABLE).groupBy("block").applyInArrow(whole_counts, _TABLE)
-            .groupBy("block").applyInArrow(by_word, _TABLE).groupBy("block").applyInArrow(by_history, _TABLE))
+    def grouped(fn: Callable[[pa.Table], pa.Table]) -> Callable[[DataFrame], DataFrame]:
+        return lambda parts: parts.groupBy("block").applyInArrow(fn, _TABLE)
+
+    return stored_in_steps(docs.mapInArrow(count, _TABLE), [grouped(whole_counts), grouped(by_word), grouped(by_history)], path)
 
 
 def _scan(table: DataFrame, fn: Callable, schema: str) -> DataFrame:
@@ -264,8 +267,7 @@ def _store_scores(table: DataFrame, model: KatzModel) -> None:
         return pa.Table.from_batches([batch([group["block"][0].as_py()], [[words[by_word], n[by_word], alone[by_word], keys[by_key], more[by_key]]])])
 
     names = ["block", *(c for c, _ in _score_columns())]
-    with dropping_shuffles(table.sparkSession):
-        _scan(table, deal, _SCORES).groupBy("block").applyInArrow(merge, _SCORES).write.mode("errorifexists").parquet(f"{model.path}/scores")
+    stored(_scan(table, deal, _SCORES).groupBy("block").applyInArrow(merge, _SCORES), f"{model.path}/scores")
 
 
 def _score_columns() -> tuple[tuple[str, str], ...]:
@@ -280,8 +282,9 @@ def fit_katz(docs: DataFrame, path: str, text: str = "text") -> KatzModel:
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // _BLOCK_BYTES))
-    with stored_meanwhile(_count_pairs(docs.select(docs[text].alias("text")), blocks), f"{path}/pairs") as table:
-        return _model_of(table, path, blocks)
+    model = _model_of(_count_pairs(docs.select(docs[text].alias("text")), blocks, f"{path}/pairs"), path, blocks)
+    remove(spark, f"{path}/pairs")
+    return model
 
 
 def _model_of(table: DataFrame, path: str, blocks: int) -> KatzModel:
@@ -390,3 +393,14 @@ def score_katz(docs: DataFrame, model: KatzModel, text: str = "text", key: str =
     return (docs.select(docs[key].alias("key"), docs[text].alias("text")).mapInArrow(ask, asked).groupBy("block")
             .cogroup(table.groupBy("block")).applyInArrow(answer, part)
             .groupBy("slice").applyInArrow(add, result))
+
+
+def score_katz_in_passes(docs: DataFrame, model: KatzModel, text: str = "text", key: str = "doc_id", passes: int = 2) -> DataFrame:
+    """:func:`score_katz` of all rows, an equal share of the keys in each pass.
+
+    What documents send to the model takes about three times the space of their texts, and
+    each pass frees it. Results are stored beside the model.
+    """
+    share = F.pmod(F.xxhash64(key), F.lit(passes))
+    done = [stored(score_katz(docs.where(share == i), model, text, key), f"{model.path}/scored/{i}") for i in range(passes)]
+    return reduce(DataFrame.unionAll, done)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +20,23 @@ def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(key) if old is None else spark.conf.set(key, old)
 
 
-@contextmanager
-def stored_meanwhile(df: DataFrame, path: str) -> Iterator[DataFrame]:
-    """``df`` as a table at ``path``, which must not exist yet and is removed at the end."""
-    spark = df.sparkSession
-    with dropping_shuffles(spark):
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path``, which must not exist yet, without its shuffle files."""
+    with dropping_shuffles(df.sparkSession):
         df.write.mode("errorifexists").parquet(path)
-    try:
-        yield spark.read.schema(df.schema).parquet(path)
-    finally:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_in_steps(df: DataFrame, steps: list[Callable[[DataFrame], DataFrame]], path: str) -> DataFrame:
+    """Apply ``steps`` one after the other; each result is stored below ``path`` and removes the one before."""
+    for i, step in enumerate(steps):
+        df = stored(step(df), f"{path}/{i}")
+        if i:
+            remove(df.sparkSession, f"{path}/{i - 1}")
+    return df
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a table that this run has stored."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -190,6 +190,13 @@ def test_katz_probabilities_sum_to_one(spark, docs, scratch):
     assert row.n_known == 1 and abs(row.score - sum(math.log10(p(*pair)) for pair in _pairs_of("neverseen neverseen"))) < 1e-6
 
 
+def test_katz_scores_do_not_depend_on_passes(spark, docs, scratch):
+    model = language_model.fit_katz(docs, f"{scratch}/model")
+    once, twice = (sorted((r.doc_id, r.n_tokens, r.n_known, round(r.score, 6), round(r.base_score, 6)) for r in scored.collect())
+                   for scored in (language_model.score_katz(docs, model), language_model.score_katz_in_passes(docs, model)))
+    assert once == twice
+
+
 def test_katz_keeps_pairs_of_rare_words(spark, scratch):
     texts = ["the river " * 70_000, "amber falcon", "copper lantern", *_texts(20)]
     model = language_model.fit_katz(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), f"{scratch}/model")
