@@ -40,7 +40,7 @@ _PAIRS = ("before", "words", "counts", "own")
 _TABLE = ", ".join(["block int", *(f"{c} binary" for c in _PAIRS)])
 _SCORES = "block int, words binary, n binary, alone binary, pairs binary, more binary"
 _BLOCK_BYTES = 32 << 20  # training text for each partition of the tables
-_HELD_PAIRS = 1 << 20
+_HELD_PAIRS = 1 << 18
 
 
 def text_tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

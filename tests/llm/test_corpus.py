@@ -192,7 +192,7 @@ def test_katz_probabilities_sum_to_one(spark, docs, scratch):
 
 def test_katz_scores_do_not_depend_on_passes(spark, docs, scratch):
     model = language_model.fit_katz(docs, f"{scratch}/model")
-    once, twice = (sorted((r.doc_id, r.n_tokens, r.n_known, round(r.score, 6), round(r.base_score, 6)) for r in scored.collect())
+    once, twice = (sorted(((r.doc_id, r.n_tokens, r.n_known, round(r.score, 6), round(r.base_score, 6)) for r in scored.collect()), key=repr)
                    for scored in (language_model.score_katz(docs, model), language_model.score_katz_in_passes(docs, model)))
     assert once == twice
 
