@@ -191,6 +191,16 @@ def test_hot_name_with_variants_matches_naive_rule(spark):
     assert set(clusters) == {(1, 1500)}
 
 
+def test_names_with_a_common_ending_are_hardly_compared(spark):
+    # Made-up plant names that differ in front of one ending.
+    rng = random.Random(3)
+    names = {"".join(rng.choice("abcdefghilmnoprstuv") for _ in range(14)) + " fruit extract" for _ in range(2000)}
+    names |= {n[:3] + "z" + n[4:] for n in sorted(names)[:50]}
+    df = spark.createDataFrame([(n, dedup.LEFT | dedup.RIGHT) for n in sorted(names)], "name string, sides int")
+    assert dedup._letter_candidates(df, 0.95).count() < 5 * len(names)
+    assert dedup.similar_name_pairs(df.select("name"), 0.95).count() == 100
+
+
 def test_long_names_use_exact_qgram_filter(spark):
     # made-up long names (over and around the cut-off) with one-character variants
     rnd = random.Random(11)
