@@ -70,7 +70,7 @@ def benchmark_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def personal_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in all documents: counts of the exact rules, and all spans."""
     found = find_personal_data(_table(spark, base_dir, "documents").select("doc_id", "text"), fit_span_judge(spark))
-    counts = [F.size(F.filter("base_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+    counts = [F.size(F.filter("base_spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{name}")
               for k, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(spans_text("base_spans"), 256).alias("base_sha256"),
                         spans_text("spans").alias("spans"))

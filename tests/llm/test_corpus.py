@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from inciforge.llm import decontaminate, language_model, licenses, packing, personal_data, shingles, token_counts, token_files, top_k, toxicity
+from inciforge.llm import decontaminate, jobs, language_model, licenses, packing, personal_data, shingles, token_counts, token_files, top_k, toxicity
 from inciforge.llm.tokens import vocabulary_path
 
 WORDS = "the of river stone light under green house walks slowly seven birds over old bridge at noon and then rain".split()
@@ -248,3 +248,11 @@ def test_texts_with_very_many_numbers(spark):
     text = "1.5 x " * 200_000 + "write to ann@host.example"
     found = personal_data.find_personal_data(spark.createDataFrame([(0, text)], "doc_id long, text string"), personal_data.fit_span_judge(spark))
     assert [tuple(s) for s in found.first().base_spans] == [(0, len(text) - 16, len(text))]
+
+
+def test_personal_data_is_counted_by_kind(spark, scratch):
+    # Made-up addresses and numbers.
+    texts = ["a@b.co, c@d.org and 1.2.3.4", "4111 1111 1111 1111", "1.2.3.4 or +49 30 1234567 or +49 30 7654321", "a@b.co 1.2.3.4, 4111 1111 1111 1111", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in jobs.personal_data_job(spark, scratch).collect()}
+    assert got == {0: (2, 1, 0, 0), 1: (0, 0, 1, 0), 2: (0, 1, 0, 2), 3: (1, 1, 1, 0), 4: (0, 0, 0, 0)}
