@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.components import connected_components
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, dropping_shuffles
 from .ragged import mix, text_slices, word_hashes
-from .storage import dropping_shuffles
 
 _FACTORS = mix(np.arange(11, 75, dtype=np.uint64)) | np.uint64(1)
 _HALF = np.uint64(1 << 63)

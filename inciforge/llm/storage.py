@@ -2,22 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-@contextmanager
-def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Delete shuffle files at the end of each job, as its result has been written out by then."""
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(key) if old is None else spark.conf.set(key, old)
+from ..session import dropping_shuffles
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:

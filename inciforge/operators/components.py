@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, checkpointed
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     checkpoint_dir(edges.sparkSession)
     links = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"), F.col(a).alias("x"), F.col(b).alias("y")).where(
-        "x is not null and y is not null and high <> low").select("high", "low").distinct().checkpoint()
+        "x is not null and y is not null and high <> low").select("high", "low").distinct().transform(checkpointed)
     state = _fingerprint(links)
     while True:
         both = links.select(F.col("high").alias("u"), F.col("low").alias("v")).unionAll(
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         least = large.groupBy("high").agg(F.min("low").alias("m"))
         joined = large.join(least, "high")
         links = (joined.where("low <> m").select(F.col("low").alias("high"), F.col("m").alias("low"))
-                 .unionAll(least.select("high", F.col("m").alias("low"))).distinct().checkpoint())
+                 .unionAll(least.select("high", F.col("m").alias("low"))).distinct().transform(checkpointed))
         before, state = state, _fingerprint(links)
         if state == before:
             break

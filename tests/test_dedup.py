@@ -253,3 +253,17 @@ def test_names_of_two_tables_pair_only_across(spark):
     got = rows(dedup.similar_names_between(*frames, 0.9), "name_a", "name_b", "ratio")
     want = {(a, b, SequenceMatcher(None, a, b).ratio()) for a in left for b in right if a is not None}
     assert got == sorted((w for w in want if w[2] >= 0.9), key=repr)
+
+
+def test_near_equal_names_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        files = disk.getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffles()
+    names = spark.range(300).select(F.concat(F.lit("rose oil of kind "), F.col("id").cast("string")).alias("name"))
+    pairs = dedup.similar_name_pairs(names)
+    assert not shuffles() - before
+    assert pairs.count() > 0
