@@ -1,6 +1,7 @@
 """Dense global ordering without a single-partition window."""
 
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -27,3 +28,21 @@ def test_empty_input_and_start(spark):
     assert assign_order(empty, ["k"]).count() == 0
     got = [r["ord"] for r in assign_order(spark.range(5).withColumnRenamed("id", "k"), ["k"], start=0).collect()]
     assert sorted(got) == [0, 1, 2, 3, 4]
+
+
+def test_wide_rows_take_less_disk_than_their_text(spark, scratch):
+    before = spark.conf.get("inciforge.output.dir")
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+    def used():
+        return sum(f.stat().st_size for folder in (checkpoints, Path(scratch)) for f in folder.rglob("*") if f.is_file())
+
+    spark.conf.set("inciforge.output.dir", scratch)
+    try:
+        start = used()
+        text = F.concat(*(F.sha2(F.concat_ws(" ", F.col("id") % 50, F.lit(i)), 256) for i in range(16)))
+        rows = spark.range(2000).select("id", text.alias("text"))
+        assert assign_order(rows, ["id"]).where("ord <> id + 1").count() == 0
+        assert used() - start < 2000 * 1024 / 2
+    finally:
+        spark.conf.set("inciforge.output.dir", before)
