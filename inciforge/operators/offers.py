@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import canonical_cas, canonical_name
 from ..reports import StageCounts
+from ..session import checkpointed
 from .dedup import DEFAULT_THRESHOLD, similar_names_between
 
 OFFER_KEY = ("file", "sheet", "page", "row_no")
@@ -24,7 +25,7 @@ def match_names(wanted: DataFrame, ingredients: DataFrame, threshold: float = DE
     ``wanted`` are distinct; names are compared with ingredients only, not with each other.
     """
     known = (ingredients.select("ingredient_id", canonical_cas("cas_no").alias("cas"), canonical_name("inci_name").alias("name"))
-             .where("name <> ''").checkpoint(eager=True))
+             .where("name <> ''").transform(checkpointed))
     numbered = known.where("cas <> ''")
     # One row for each key, so no join makes more rows than there are pairs.
     exact = (wanted.join(numbered.groupBy("cas").agg(F.min("ingredient_id").alias("of_cas")), "cas", "left")
@@ -32,7 +33,7 @@ def match_names(wanted: DataFrame, ingredients: DataFrame, threshold: float = DE
              .join(known.groupBy("name").agg(F.min("ingredient_id").alias("of_name")), "name", "left")
              .select("cas", "name", F.coalesce("of_both", "of_cas", "of_name").alias("ingredient_id"),
                      F.when(F.col("of_cas").isNotNull(), METHODS[0]).when(F.col("of_name").isNotNull(), METHODS[1]).alias("method"))
-             .checkpoint(eager=True))
+             .transform(checkpointed))
 
     open_ = exact.where("method is null and name <> ''").select("cas", "name", F.lower("name").alias("lower"))
     lowered = known.groupBy(F.lower("name").alias("name_a")).agg(F.min("ingredient_id").alias("id"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.offers import OFFER_KEY, link_offers, supplier_tables
 from ..operators.pricing import normalize_prices, with_price_details
 from ..reports import StageCounts
-from ..session import fresh_output_dir
+from ..session import fresh_output_dir, saved
 from ..sources.catalogues import catalogue_ingest
 from ..tables import read_table
 from . import catalogue
@@ -34,7 +34,7 @@ def match_offers_to_ingredients_job(spark: SparkSession, base_dir: str, threshol
     counts = StageCounts()
     linked = link_offers(catalogue.offers(spark, base_dir).select(*OFFER_KEY, "cas", "ingredient_name"),
                          read_table(spark, base_dir, "ingredients"), threshold, counts)
-    linked = linked.select(*OFFER_KEY, "ingredient_id", "method").checkpoint(eager=True)
+    linked = linked.select(*OFFER_KEY, "ingredient_id", "method").transform(saved)
     log.info("offers per method: %s", counts["link_offers"])
     return linked
 
@@ -47,7 +47,7 @@ def load_supplier_pricing_job(spark: SparkSession, base_dir: str, out_dir: str |
     """
     out_dir, counts = out_dir or fresh_output_dir(spark, "supplier_pricing"), StageCounts()
     linked = link_offers(fully_priced(spark, base_dir, counts), read_table(spark, base_dir, "ingredients"), counts=counts)
-    tables = supplier_tables(linked.checkpoint(eager=True))
+    tables = supplier_tables(linked.transform(saved))
     log.info("offers per method: %s; prices: %s", counts["link_offers"], counts["normalize_prices"])
     for name, table in zip(("suppliers", "pricing", "quarantine"), tables):
         table.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
