@@ -221,6 +221,18 @@ def test_long_names_use_exact_qgram_filter(spark):
     assert rows(dedup.similar_name_pairs(df, 0.9, long_name=50), "name_a", "name_b", "ratio") == brute_pairs(sorted(names), 0.9)
 
 
+def test_long_names_with_common_words_are_compared_once_or_not_at_all(spark):
+    # Made-up long names with some words in common; ten have a variant with one more letter.
+    rng = random.Random(7)
+    words = ["".join(rng.choice("abcdefghilmnoprstuv") for _ in range(rng.randint(6, 12))) for _ in range(60)]
+    bases = [" ".join(rng.sample(words, 26)) for _ in range(60)]
+    near = [(b, b + "s") for b in bases[:10]]
+    names = spark.createDataFrame([(n, len(n), dedup.LEFT | dedup.RIGHT) for n in [*bases, *(v for _, v in near)]], "name string, len int, sides int")
+    found = [tuple(r) for r in dedup._qgram_candidates(names, 0.95).collect()]
+    assert len(found) == len(set(found)) and set(near) <= set(found)
+    assert len(found) < len(bases)
+
+
 def test_long_names_are_found_at_lower_thresholds(spark):
     rng = random.Random(5)
     letters = "abcdefghijklmnopqrstuvwxyz"
