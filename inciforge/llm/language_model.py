@@ -39,7 +39,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _PAIRS = ("before", "words", "counts", "own")
 _TABLE = ", ".join(["block int", *(f"{c} binary" for c in _PAIRS)])
 _SCORES = "block int, words binary, n binary, alone binary, pairs binary, more binary"
-_BLOCK_BYTES = 32 << 20  # training text for each partition of the tables
+_BLOCK_BYTES = 8 << 20  # training text for each partition of the tables
 _HELD_PAIRS = 1 << 18
 
 
@@ -122,9 +122,13 @@ def _before(tokens: np.ndarray) -> np.ndarray:
 
 def _count_pairs(docs: DataFrame, blocks: int, path: str) -> DataFrame:
     """How often each word follows another, and how often it occurs at all."""
-    def sums(before: np.ndarray, words: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-        order = np.lexsort((before, words))
-        before, words, counts = before[order], words[order], counts[order]
+    def sums(pairs: list[np.ndarray]) -> list[np.ndarray]:
+        """Whole counts of the pairs (before, words, counts), which are sorted in place."""
+        order = np.lexsort(pairs[:2])
+        for i in range(len(pairs)):  # One by one, so that the unsorted columns are not all kept beside the sorted ones.
+            pairs[i] = pairs[i][order]
+        del order
+        before, words, counts = pairs
         first = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (before[1:] != before[:-1])))
         return [before[first], words[first], np.add.reduceat(counts, first)]
 
@@ -132,7 +136,7 @@ def _count_pairs(docs: DataFrame, blocks: int, path: str) -> DataFrame:
         held: list[list[np.ndarray]] = []  # sums of several slices, so that fewer repeated pairs are sent
         for _, data, bounds in text_slices(batches, "text", 1 << 20):
             tokens, _ = text_tokens(data, bounds)
-            held.append(sums(_before(tokens), tokens, np.ones(len(tokens), np.int64)))
+            held.append(sums([_before(tokens), tokens, np.ones(len(tokens), np.int64)]))
             if sum(len(pairs[0]) for pairs in held) >= _HELD_PAIRS:
                 yield by_pair(held)
                 held = []
@@ -140,7 +144,7 @@ def _count_pairs(docs: DataFrame, blocks: int, path: str) -> DataFrame:
             yield by_pair(held)
 
     def by_pair(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
-        pairs = sums(*map(np.concatenate, zip(*parts)))
+        pairs = sums([np.concatenate(column) for column in zip(*parts)])
         return _packed(blocks, *_by_block(_word_block(_pair(*pairs[:2]), blocks), blocks, *pairs))
 
     def whole_counts(group: pa.Table) -> pa.Table:
@@ -148,7 +152,7 @@ def _count_pairs(docs: DataFrame, blocks: int, path: str) -> DataFrame:
         pairs = columns(group, _PAIRS[:3])
         if not len(pairs[0]):
             return pa.Table.from_batches([_packed(0)])
-        pairs = sums(*pairs)
+        pairs = sums(pairs)
         return pa.Table.from_batches([_packed(blocks, *_by_block(_word_block(pairs[1], blocks), blocks, *pairs))])
 
     def columns(group: pa.Table, names: tuple[str, ...]) -> list[np.ndarray]:
@@ -156,10 +160,10 @@ def _count_pairs(docs: DataFrame, blocks: int, path: str) -> DataFrame:
 
     def by_word(group: pa.Table) -> pa.Table:
         """All pairs that end with a word are here, so their sum is the word's own count."""
-        before, words, counts = columns(group, _PAIRS[:3])
-        if not len(words):
+        pairs = columns(group, _PAIRS[:3])
+        if not len(pairs[0]):
             return pa.Table.from_batches([_packed(0)])
-        before, words, counts = sums(before, words, counts)
+        before, words, counts = pairs = sums(pairs)
         first = _starts(words)
         own = np.repeat(np.add.reduceat(counts, first), np.diff(np.append(first, len(words))))
         return pa.Table.from_batches([_packed(blocks, *_by_block(_word_block(before, blocks), blocks, before, words, counts, own))])
@@ -395,7 +399,7 @@ def score_katz(docs: DataFrame, model: KatzModel, text: str = "text", key: str =
             .groupBy("slice").applyInArrow(add, result))
 
 
-def score_katz_in_passes(docs: DataFrame, model: KatzModel, text: str = "text", key: str = "doc_id", passes: int = 2) -> DataFrame:
+def score_katz_in_passes(docs: DataFrame, model: KatzModel, text: str = "text", key: str = "doc_id", passes: int = 4) -> DataFrame:
     """:func:`score_katz` of all rows, an equal share of the keys in each pass.
 
     What documents send to the model takes about three times the space of their texts, and
