@@ -22,6 +22,8 @@ from .ragged import keep_rows, mix, text_slices
 BUCKETS = 1 << 20
 #: Bytes at the start of a word that form its stem; words with other endings share it.
 _STEM = 4
+#: Documents that have a word, at least, for it to take part.
+_LEAST_DOCS = 3
 
 _WORD = np.zeros(256, bool)
 _WORD[128:] = _WORD[48:58] = _WORD[65:91] = _WORD[97:123] = True
@@ -91,41 +93,30 @@ def _noisy_or(p: np.ndarray, document: np.ndarray, n: int) -> np.ndarray:
     return -np.expm1(np.bincount(document, np.log1p(-np.minimum(p, 1 - 1e-12)), n))
 
 
-def fit_sentences(samples: list[tuple[Sentences, np.ndarray]], min_z: float = 6.0, steps: int = 300,
+def _telling(having: np.ndarray, n: np.ndarray, min_z: float) -> np.ndarray:
+    """Which words' shares of the ``n`` documents of both labels differ by ``min_z`` standard errors, by the documents ``having`` them."""
+    share = (having.sum(axis=0) + 1) / (n.sum() + 2)
+    z = (having[1] / n[1] - having[0] / n[0]) / np.sqrt(share * (1 - share) * (1 / n[1] + 1 / n[0]))
+    return (np.abs(z) >= min_z) & (having.sum(axis=0) >= _LEAST_DOCS)
+
+
+def fit_sentences(samples: list[tuple[np.ndarray, np.ndarray, np.ndarray]], kept: np.ndarray, bias: float, steps: int = 300,
                   rate: float = 0.1, decay: float = 1e-4) -> ToxicityModel:
-    """Maximum-likelihood weights of the words whose use differs between the labels.
+    """Maximum-likelihood weights of the words in the buckets ``kept``.
 
-    A word takes part if its share of toxic documents differs from that of the others by
-    ``min_z`` standard errors and three documents have it.
+    A sample has the uses of these words, as sentence * len(kept) + word, the text of each
+    sentence, and the label of each text.
     """
-    y = np.concatenate([y for _, y in samples] or [np.zeros(0)]).astype(bool)
-    share = float(np.clip(y.mean(), 1e-3, 1 - 1e-3)) if len(y) else 1e-3
-    none = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))) - 3)
-    if not y.any() or y.all():
-        return none
-    having = np.zeros((2, BUCKETS), np.int64)  # documents with each word, by label
-    for s, labels in samples:
-        pairs = np.unique(s.document[s.sentence].astype(np.int64) * BUCKETS + s.words)
-        for label in (0, 1):
-            having[label] += np.bincount(pairs[labels[pairs // BUCKETS] == label] % BUCKETS, minlength=BUCKETS)
-    n0, n1 = (~y).sum(), y.sum()
-    share = (having.sum(axis=0) + 1) / (len(y) + 2)
-    z = (having[1] / n1 - having[0] / n0) / np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))
-    kept = np.flatnonzero((np.abs(z) >= min_z) & (having.sum(axis=0) >= 3))
-    if not len(kept):
-        return none
-    column = np.full(BUCKETS, -1)
-    column[kept] = np.arange(len(kept))
+    y = np.concatenate([y for _, _, y in samples]).astype(bool)
     uses, documents, s0, d0 = [], [], 0, 0
-    for s, labels in samples:
-        at = np.flatnonzero(column[s.words] >= 0)
-        uses.append(np.unique((s.sentence[at] + s0) * len(kept) + column[s.words[at]]))
-        documents.append(s.document + d0)
-        s0, d0 = s0 + len(s.document), d0 + len(labels)
+    for use, document, labels in samples:
+        uses.append(use + s0 * len(kept))
+        documents.append(document + d0)
+        s0, d0 = s0 + len(document), d0 + len(labels)
     use, document = np.concatenate(uses), np.concatenate(documents)
     row, col = use // len(kept), use % len(kept)
     theta, moment, square = np.zeros(len(kept) + 1), 0.0, 0.0
-    theta[-1] = none.bias
+    theta[-1] = bias
     for t in range(1, steps + 1):
         p = 1 / (1 + np.exp(-np.clip(theta[-1] + np.bincount(row, theta[col], s0), -30, 30)))
         whole = np.clip(_noisy_or(p, document, len(y)), 1e-9, 1)
@@ -138,9 +129,12 @@ def fit_sentences(samples: list[tuple[Sentences, np.ndarray]], min_z: float = 6.
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
-                 label: str = "toxic", sample_docs: int = 10_000) -> ToxicityModel:
+                 label: str = "toxic", sample_docs: int = 10_000, min_z: float = 6.0) -> ToxicityModel:
     """Fit on at most ``sample_docs`` labelled documents, chosen by a hash of their key.
 
+    A word takes part if its share of toxic documents differs from that of the others by
+    ``min_z`` standard errors and three documents have it. Spark finds these words first, so
+    that only their uses, and no whole texts, come to the driver.
     Rows with a null key or label are left out; where labels of a key differ, any 1 counts.
     Without documents of both labels the model knows no words and rates everything low.
     """
@@ -148,22 +142,44 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
              .groupBy(labels[key].alias("key")).agg(F.max(labels[label]).alias("label")))
     chosen = known.orderBy(F.xxhash64("key"), "key").limit(sample_docs)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # The sample has a fixed size, so it may be broadcast.
+    sample = (docs.select(docs[key].alias("key"), docs[text].alias("text")).join(F.broadcast(chosen), "key")
+              .select("text", F.col("label").cast("int").alias("label")))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Documents of both labels that have each word; all documents as bucket -1."""
+        for rows, data, bounds in text_slices(batches, "text", 1 << 20):
+            s, labels = split_sentences(data, bounds), np.asarray(rows["label"])
+            pairs = np.unique(s.document[s.sentence].astype(np.int64) * BUCKETS + s.words)
+            having = [np.bincount(pairs[labels[pairs // BUCKETS] == label] % BUCKETS, minlength=BUCKETS) for label in (0, 1)]
+            found = np.flatnonzero(having[0] + having[1])
+            yield pa.record_batch([pa.array(np.append(-1, found))] + [pa.array(np.append((labels == label).sum(), having[label][found])) for label in (0, 1)],
+                                  names=["bucket", "clean", "toxic"])
+
+    counts = (sample.mapInArrow(count, "bucket bigint, clean bigint, toxic bigint").groupBy("bucket")
+              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+              .where((F.col("bucket") < 0) | (F.col("clean") + F.col("toxic") >= _LEAST_DOCS)).toArrow().sort_by("bucket"))
+    buckets, having = np.asarray(counts["bucket"]), np.stack([np.asarray(counts["clean"]), np.asarray(counts["toxic"])])
+    n = having[:, 0] if len(buckets) else np.zeros(2, np.int64)
+    share = float(np.clip(n[1] / n.sum(), 1e-3, 1 - 1e-3)) if n.sum() else 1e-3
+    bias = float(np.log(share / (1 - share))) - 3
+    kept = buckets[1:][_telling(having[:, 1:], n, min_z)] if n.all() else np.zeros(0, np.int64)
+    if not len(kept):
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), bias)
+
+    def use(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        column = np.full(BUCKETS, -1)
+        column[kept] = np.arange(len(kept))
         for rows, data, bounds in text_slices(batches, "text", 1 << 20):
             s = split_sentences(data, bounds)
-            parts = [x.astype(np.int32).tobytes() for x in (s.words, s.sentence, s.document, np.asarray(rows["label"]))]
-            yield pa.record_batch([pa.array([p], pa.binary()) for p in parts], names=["w", "s", "d", "y"])
-
-    # The sample has a fixed size, so it may be broadcast and its words fit the driver.
-    rows = (docs.select(docs[key].alias("key"), docs[text].alias("text")).join(F.broadcast(chosen), "key")
-            .select("text", F.col("label").cast("int").alias("label"))
-            .mapInArrow(run, "w binary, s binary, d binary, y binary").toArrow())
-    samples = []
-    for i in range(len(rows)):
-        w, s, d, y = (np.frombuffer(rows[c][i].as_buffer(), np.int32) for c in "wsdy")
-        samples.append((Sentences(w, s, d, np.zeros((0, 2), np.int64)), y))
-    samples.sort(key=lambda x: (len(x[1]), x[0].words[:64].tolist()))  # results don't depend on task order
-    return fit_sentences(samples)
+            at = np.flatnonzero(column[s.words] >= 0)
+            parts = (np.unique(s.sentence[at] * len(kept) + column[s.words[at]]), s.document, np.asarray(rows["label"]), s.words[:64])
+            yield pa.record_batch([pa.array([p.astype(np.int64).tobytes()], pa.binary()) for p in parts], names=["u", "d", "y", "first"])
+
+    rows = sample.mapInArrow(use, "u binary, d binary, y binary, first binary").toArrow()
+    samples = [tuple(np.frombuffer(rows[c][i].as_buffer(), np.int64) for c in ("u", "d", "y", "first")) for i in range(len(rows))]
+    samples.sort(key=lambda x: (len(x[2]), x[3].tolist()))  # results don't depend on task order
+    return fit_sentences([x[:3] for x in samples], kept, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", key: str = "doc_id",

@@ -225,6 +225,22 @@ def test_toxic_sentences_are_located(spark):
         assert all(re.search("grumblefop|snarkwit", text[r.doc_id][a:b]) for a, b in r.sentences)
 
 
+def test_only_uses_of_telling_words_are_fitted_in_one_place(spark, monkeypatch):
+    # Made-up insults.
+    texts = [f"{t}. you {'snarkwit' if i % 5 == 0 else 'friend'} there" for i, t in enumerate(_texts(300, 12, 200, 400))]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], "doc_id long, toxic int")
+    fetched, fetch = [], type(df).toArrow
+
+    def watched(frame):
+        fetched.append(fetch(frame))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(df), "toArrow", watched)
+    model = toxicity.fit_toxicity(df, labels)
+    assert len(model.buckets) and sum(t.nbytes for t in fetched) < sum(map(len, texts)) / 2
+
+
 def test_license_notices(spark):
     filler = _texts(4, 11, 50, 80)
     rows = [(0, filler[0] + " Released under the MIT License. " + filler[1]), (1, filler[2]), (2, "All rights reserved."), (3, None), (4, ""),
