@@ -29,8 +29,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import remove
 from .ragged import text_slices, word_hashes
-from .storage import remove, stored, stored_in_steps
+from .storage import stored, stored_in_steps
 
 #: Stands for the end of a text, and for what is before its first word.
 END = np.uint64(0x5DEECE66D1234567)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from ..session import dropping_shuffles
+from ..session import dropping_shuffles, remove
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:
@@ -23,9 +23,3 @@ def stored_in_steps(df: DataFrame, steps: list[Callable[[DataFrame], DataFrame]]
         if i:
             remove(df.sparkSession, f"{path}/{i - 1}")
     return df
-
-
-def remove(spark: SparkSession, path: str) -> None:
-    """Delete a table that this run has stored."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -46,3 +46,14 @@ def test_wide_rows_take_less_disk_than_their_text(spark, scratch):
         assert used() - start < 2000 * 1024 / 2
     finally:
         spark.conf.set("inciforge.output.dir", before)
+
+
+def test_only_the_ordered_rows_stay_on_disk(spark, scratch):
+    before = spark.conf.get("inciforge.output.dir")
+    spark.conf.set("inciforge.output.dir", scratch)
+    try:
+        ordered = assign_order(spark.range(100), ["id"], path=f"{scratch}/ordered")
+        assert [p.name for p in Path(scratch).rglob("_SUCCESS")] == ["_SUCCESS"]
+        assert ordered.where("ord = id + 1").count() == 100
+    finally:
+        spark.conf.set("inciforge.output.dir", before)
